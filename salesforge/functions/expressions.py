@@ -17,9 +17,25 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Money is stored as double; sums and averages that are reported rounded are
+# accumulated as decimals so that exact ties (80.825) round half up as written,
+# whatever order the partitions are combined in.
+MONEY = T.DecimalType(38, 10)
+
+
 def round_half_up(c: str | Column, places: int = 2) -> Column:
-    """Round half up to ``places`` decimals (Spark's ``round`` is HALF_UP)."""
-    return F.round(col(c), places)
+    """Round half up to ``places`` decimals, as a double (Spark's ``round`` is HALF_UP)."""
+    return F.round(col(c), places).cast("double")
+
+
+def money_sum(c: str | Column) -> Column:
+    """Exact decimal sum of a double money column."""
+    return F.sum(col(c).cast(MONEY))
+
+
+def money_avg(c: str | Column) -> Column:
+    """Exact decimal average of a double column."""
+    return F.avg(col(c).cast(MONEY))
 
 
 def is_missing(c: str | Column, dtype: T.DataType | None = None) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesforge.functions.expressions import pearson, round_half_up
+from salesforge.functions.expressions import money_avg, money_sum, pearson, round_half_up
 from salesforge.schema import CATEGORY, DISCOUNT, PRICE, REVENUE, SEGMENT, SPEND, UNITS
 
 # Labels for the strength of the spend/units correlation (exact text).
@@ -39,13 +39,13 @@ def _rev(df: DataFrame) -> Column:
 
 def total_sales(df: DataFrame) -> DataFrame:
     """One row: ``Total_Ventas``, revenue over all rows to 2 places (NULL if none)."""
-    return df.agg(round_half_up(F.sum(_rev(df)), 2).alias("Total_Ventas"))
+    return df.agg(round_half_up(money_sum(_rev(df)), 2).alias("Total_Ventas"))
 
 
 def _sales_measures(df: DataFrame) -> list[Column]:
     return [
-        round_half_up(F.sum(_rev(df)), 2).alias("Total_Ventas"),
-        round_half_up(F.avg(PRICE), 2).alias("Precio_Promedio"),
+        round_half_up(money_sum(_rev(df)), 2).alias("Total_Ventas"),
+        round_half_up(money_avg(PRICE), 2).alias("Precio_Promedio"),
         F.sum(UNITS).cast("bigint").alias("Unidades_Vendidas"),
         F.count(F.lit(1)).alias("Num_Transacciones"),
     ]
@@ -76,8 +76,8 @@ def discount_by_segment(df: DataFrame) -> DataFrame:
     return (
         df.groupBy(SEGMENT)
         .agg(
-            round_half_up(F.avg(DISCOUNT), 2).alias("Descuento_Promedio_%"),
-            round_half_up(F.avg(PRICE), 2).alias("Precio_Promedio"),
+            round_half_up(money_avg(DISCOUNT), 2).alias("Descuento_Promedio_%"),
+            round_half_up(money_avg(PRICE), 2).alias("Precio_Promedio"),
             F.count(F.lit(1)).alias("Num_Compras"),
         )
         .orderBy(F.col("Descuento_Promedio_%").desc_nulls_last(), F.col(SEGMENT).asc_nulls_first())
@@ -125,9 +125,9 @@ def dataset_summary(df: DataFrame) -> DataFrame:
     """One row: transactions, average price, discount and spend (2 places), units."""
     return df.agg(
         F.count(F.lit(1)).alias("Total_Transacciones"),
-        round_half_up(F.avg(PRICE), 2).alias("Precio_Promedio"),
-        round_half_up(F.avg(DISCOUNT), 2).alias("Descuento_Promedio_%"),
-        round_half_up(F.avg(SPEND), 2).alias("Marketing_Spend_Promedio"),
+        round_half_up(money_avg(PRICE), 2).alias("Precio_Promedio"),
+        round_half_up(money_avg(DISCOUNT), 2).alias("Descuento_Promedio_%"),
+        round_half_up(money_avg(SPEND), 2).alias("Marketing_Spend_Promedio"),
         F.sum(UNITS).cast("bigint").alias("Total_Unidades_Vendidas"),
     )
 
@@ -135,9 +135,7 @@ def dataset_summary(df: DataFrame) -> DataFrame:
 def average_ticket(df: DataFrame) -> DataFrame:
     """One row: ``Ticket_Promedio``, revenue per transaction to 2 places."""
     return df.agg(
-        round_half_up(F.try_divide(F.sum(_rev(df)), F.count(F.lit(1)).cast("double")), 2).alias(
-            "Ticket_Promedio"
-        )
+        round_half_up(money_avg(_rev(df)), 2).alias("Ticket_Promedio")
     )
 
 
@@ -147,7 +145,7 @@ def category_revenue_share(df: DataFrame) -> DataFrame:
     The total is a one-row aggregate over the per-category rows, joined back as
     a broadcast; the per-category aggregate is computed once and reused.
     """
-    per_cat = df.groupBy(CATEGORY).agg(F.sum(_rev(df)).alias("__rev"))
+    per_cat = df.groupBy(CATEGORY).agg(money_sum(_rev(df)).alias("__rev"))
     total = per_cat.agg(F.sum("__rev").alias("__total"))
     return per_cat.crossJoin(F.broadcast(total)).select(
         CATEGORY,

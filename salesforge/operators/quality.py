@@ -84,7 +84,9 @@ def audit_row(rows_in: Column, empty_rows: Column, rows_out: Column, column_coun
         rows_out.cast("bigint").alias("rows_out"),
         (rows_in - rows_out).cast("bigint").alias("rows_removed"),
         F.lit(column_count).cast("int").alias("column_count"),
-        F.round(F.try_divide(rows_out * 100.0, rows_in.cast("double")), 2).alias("pct_retained"),
+        F.round(F.try_divide(rows_out.cast("decimal(20,0)") * 100, rows_in.cast("decimal(20,0)")), 2)
+        .cast("double")
+        .alias("pct_retained"),
     ]
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesforge.functions.expressions import round_half_up
+from salesforge.functions.expressions import money_avg, money_sum, round_half_up
 from salesforge.operators.kpis import revenue
 from salesforge.schema import CATEGORY, DATE, SEGMENT, UNITS
 
@@ -25,7 +25,7 @@ def monthly_category_sales(df: DataFrame) -> DataFrame:
     Rows without a date form (NULL, NULL, category) groups.
     """
     return df.groupBy(*_year_month(df), CATEGORY).agg(
-        round_half_up(F.sum(revenue()), 2).alias("Total_Ventas"),
+        round_half_up(money_sum(revenue()), 2).alias("Total_Ventas"),
         F.sum(UNITS).cast("bigint").alias("Unidades_Vendidas"),
         F.count(F.lit(1)).alias("Num_Transacciones"),
     )
@@ -45,7 +45,7 @@ def weekday_seasonality(df: DataFrame) -> DataFrame:
     return df.groupBy((F.weekday(DATE) + 1).alias("weekday")).agg(
         F.count(F.lit(1)).alias("num_ventas"),
         F.sum(UNITS).cast("bigint").alias("unidades_totales"),
-        round_half_up(F.sum(revenue()), 2).alias("Total_Ventas"),
+        round_half_up(money_sum(revenue()), 2).alias("Total_Ventas"),
     )
 
 
@@ -53,9 +53,7 @@ def average_ticket_by_month(df: DataFrame) -> DataFrame:
     """Per (year, month): transactions and revenue per transaction (2 places)."""
     return df.groupBy(*_year_month(df)).agg(
         F.count(F.lit(1)).alias("transactions"),
-        round_half_up(F.try_divide(F.sum(revenue()), F.count(F.lit(1)).cast("double")), 2).alias(
-            "Ticket_Promedio"
-        ),
+        round_half_up(money_avg(revenue()), 2).alias("Ticket_Promedio"),
     )
 
 
@@ -68,7 +66,7 @@ def top_categories_per_month(df: DataFrame, k: int = 3) -> DataFrame:
     monthly = (
         df.filter(F.col(DATE).isNotNull())
         .groupBy(*_year_month(df), CATEGORY)
-        .agg(F.sum(revenue()).alias("__rev"))
+        .agg(money_sum(revenue()).alias("__rev"))
     )
     w = Window.partitionBy("year", "month").orderBy(F.col("__rev").desc(), F.col(CATEGORY).asc_nulls_first())
     return (
@@ -155,7 +153,7 @@ def segment_share_by_category(df: DataFrame) -> DataFrame:
 def category_segment_matrix(df: DataFrame) -> DataFrame:
     """Per (category, segment) present: revenue (2 places), units, transactions."""
     return df.groupBy(CATEGORY, SEGMENT).agg(
-        round_half_up(F.sum(revenue()), 2).alias("Total_Ventas"),
+        round_half_up(money_sum(revenue()), 2).alias("Total_Ventas"),
         F.sum(UNITS).cast("bigint").alias("Unidades_Vendidas"),
         F.count(F.lit(1)).alias("Num_Transacciones"),
     )
@@ -170,7 +168,7 @@ def sales_rollup_category_segment(df: DataFrame) -> DataFrame:
     """
     rolled = df.rollup(CATEGORY, SEGMENT).agg(
         F.grouping_id().alias("__gid"),
-        F.sum(revenue()).alias("__rev"),
+        money_sum(revenue()).alias("__rev"),
         F.sum(UNITS).cast("bigint").alias("Unidades_Vendidas"),
         F.count(F.lit(1)).alias("Num_Transacciones"),
     )

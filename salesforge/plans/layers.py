@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from salesforge.functions.expressions import pearson
+from salesforge.functions.expressions import money_sum, pearson, round_half_up
 from salesforge.operators import cleaning, kpis, quality
 from salesforge.operators.export import detail_extract
 from salesforge.schema import (
@@ -183,7 +183,7 @@ def build_gold(spark: SparkSession, silver_path: str, gold_root: str) -> JobResu
     write_report_csv(kpis.discount_by_segment(detail), paths[GOLD_SEGMENT])
     write_report_csv(kpis.top_categories_by_units(detail), paths[GOLD_TOP])
     scalars = detail.agg(
-        F.round(F.sum(kpis.REVENUE), 2).alias("Total_Ventas"),
+        round_half_up(money_sum(kpis.REVENUE), 2).alias("Total_Ventas"),
         pearson(SPEND, UNITS).alias("r"),
     ).collect()[0]
     summary = kpis.dataset_summary(detail)

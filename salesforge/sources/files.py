@@ -54,14 +54,27 @@ def read_layer(spark: SparkSession, path: str, layer: str = "input") -> DataFram
         raise MissingLayerError(layer, path) from exc
 
 
+# CSV options for KPI reports: RFC 4180 quoting, text kept exactly (no
+# whitespace trimming), and the Hive text-file marker for NULL so that an empty
+# string and a missing value stay different after a round trip.
+REPORT_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_report_csv(df: DataFrame, path: str) -> None:
     """Replace a KPI table with a CSV that has a header."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a KPI CSV.  Without ``schema`` every column is text."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**REPORT_CSV_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
