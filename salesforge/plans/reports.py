@@ -20,6 +20,8 @@ from salesforge.plans import layers
 from salesforge.schema import CATEGORY, GOLD_CATEGORY, SQL_DATABASE
 from salesforge.session import new_run_dir
 from salesforge.sources import catalog, documents, drops
+from salesforge.streaming import arrivals, upsert
+from salesforge.streaming import drops as drop_stream
 
 BRONZE_TABLE = "txn_bronze"
 LINES_TABLE = "txn_csv_lines"
@@ -359,3 +361,36 @@ def kpi_drift_vs_previous_export(spark, data_dir):
         "current_total",
         (F.col("current_total") - F.col("previous_total")).alias("change"),
     )
+
+
+# Streams over the landed drop-file lines.
+
+def _ingest(spark, data_dir):
+    root = new_run_dir(spark, "ingest")
+    return drop_stream.run_ingest(spark, data_dir.rstrip("/"), root, file_glob=f"{LINES_TABLE}.parquet")
+
+
+def ingest_drops_stream(spark, data_dir):
+    return drop_stream.ingested_records(spark, _ingest(spark, data_dir))
+
+
+def stream_daily_category_units(spark, data_dir):
+    return drop_stream.daily_category_units(spark, _ingest(spark, data_dir))
+
+
+def stream_late_records(spark, data_dir):
+    return drop_stream.late_records(spark, _ingest(spark, data_dir))
+
+
+def stream_arrival_windows(spark, data_dir):
+    root = new_run_dir(spark, "arrivals")
+    out = arrivals.run_arrival_windows(spark, data_dir.rstrip("/"), root, file_glob=f"{LINES_TABLE}.parquet")
+    return arrivals.arrival_windows(spark, out)
+
+
+def upsert_bronze_by_file(spark, data_dir):
+    root = new_run_dir(spark, "upsert")
+    table = upsert.run_upsert(
+        spark, data_dir.rstrip("/"), f"{root}/bronze", f"{root}/_checkpoint", file_glob=f"{LINES_TABLE}.parquet"
+    )
+    return upsert.bronze_table(spark, table)

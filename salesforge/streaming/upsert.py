@@ -1,0 +1,106 @@
+"""Merging redelivered drop files into a Bronze table, by file.
+
+Each delivery replaces every Bronze record of its file with its own
+records; deliveries apply in arrival order, so a file's newest delivery
+wins.  The table is partitioned by a hash bucket of the file name, and each
+micro-batch rewrites only the buckets its files fall in: the bucket's
+current rows are merged with the batch's records, materialised with a
+reliable checkpoint, and written back with dynamic partition overwrite.
+Re-applying a delivery, or replaying a batch after a stop, leaves the same
+table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesforge.schema import RAW_COLUMNS
+from salesforge.session import ensure_checkpoint_dir
+from salesforge.sources import drops
+from salesforge.sources.files import path_exists
+from salesforge.streaming.drops import lines_stream
+
+BUCKET = "file_bucket"
+
+
+def file_bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(drops.FILE)), F.lit(buckets)).cast("int")
+
+
+class MergeByFile:
+    """``foreachBatch`` body: merge one micro-batch of deliveries into the table."""
+
+    def __init__(self, table: str, buckets: int = 64):
+        self.table = table
+        self.buckets = buckets
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
+        newest = batch.groupBy(drops.FILE).agg(F.max(drops.ARRIVED).alias(drops.ARRIVED))
+        lines = drops.unique_lines(batch).join(newest, [drops.FILE, drops.ARRIVED], "left_semi")
+        incoming = drops.parse_records(lines, keep=(drops.FILE, drops.LINE_NO, drops.ARRIVED)).withColumn(
+            BUCKET, file_bucket(self.buckets)
+        )
+        if path_exists(spark, self.table):
+            current = spark.read.parquet(self.table)
+            touched = newest.select(file_bucket(self.buckets).alias(BUCKET)).distinct()
+            current = current.join(touched, BUCKET, "left_semi")
+            # A file's rows survive only if no newer-or-equal delivery arrived.
+            replaced = newest.select(drops.FILE, F.col(drops.ARRIVED).alias("__new_arrival"))
+            kept = (
+                current.join(replaced, drops.FILE, "left")
+                .filter(F.col("__new_arrival").isNull() | (F.col(drops.ARRIVED) > F.col("__new_arrival")))
+                .drop("__new_arrival")
+            )
+            older = current.groupBy(drops.FILE).agg(F.max(drops.ARRIVED).alias("__old_arrival"))
+            fresh = (
+                incoming.join(older, drops.FILE, "left")
+                .filter(F.col("__old_arrival").isNull() | (F.col(drops.ARRIVED) >= F.col("__old_arrival")))
+                .drop("__old_arrival")
+            )
+            merged = kept.unionByName(fresh)
+        else:
+            merged = incoming
+        merged = merged.checkpoint()
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.table)
+        )
+
+
+def run_upsert(
+    spark: SparkSession,
+    source_dir: str,
+    table: str,
+    checkpoint: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    buckets: int = 64,
+    after_batch=None,
+) -> str:
+    """Stream landed deliveries into the Bronze table until all are merged."""
+    body = MergeByFile(table, buckets)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        body(batch, batch_id)
+        if after_batch is not None:
+            after_batch(batch_id)
+
+    query = (
+        lines_stream(spark, source_dir, file_glob, max_files_per_trigger)
+        .writeStream.foreachBatch(step)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return table
+
+
+def bronze_table(spark: SparkSession, table: str) -> DataFrame:
+    """The merged Bronze table: file_name, line_no and the seven raw columns."""
+    return spark.read.parquet(table).select(drops.FILE, drops.LINE_NO, *RAW_COLUMNS)
