@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesforge.operators import cleaning, kpis, quality, questions, seasonality, statistics
+from salesforge.operators import cleaning, kpis, models, quality, questions, seasonality, statistics
 from salesforge.operators.export import detail_extract as _detail_extract
 from salesforge.plans import layers
 from salesforge.schema import CATEGORY, GOLD_CATEGORY, SQL_DATABASE
@@ -394,3 +394,17 @@ def upsert_bronze_by_file(spark, data_dir):
         spark, data_dir.rstrip("/"), f"{root}/bronze", f"{root}/_checkpoint", file_glob=f"{LINES_TABLE}.parquet"
     )
     return upsert.bronze_table(spark, table)
+
+
+# Models.
+
+def units_forecast_monthly(spark, data_dir):
+    return models.units_forecast_monthly(silver(spark, data_dir))
+
+
+def transaction_clusters(spark, data_dir):
+    return models.transaction_clusters(silver(spark, data_dir))
+
+
+def high_volume_classifier(spark, data_dir):
+    return models.high_volume_classifier(silver(spark, data_dir))
