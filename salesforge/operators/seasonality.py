@@ -172,9 +172,26 @@ def sales_rollup_category_segment(df: DataFrame) -> DataFrame:
         F.sum(UNITS).cast("bigint").alias("Unidades_Vendidas"),
         F.count(F.lit(1)).alias("Num_Transacciones"),
     )
-    level = F.when(F.col("__gid") == 0, "detail").when(F.col("__gid") == 1, "category").otherwise("total")
-    return rolled.select(
-        level.alias("level"),
+    parts = rolled.filter(F.col("__gid") < 3).select(
+        F.when(F.col("__gid") == 0, "detail").otherwise("category").alias("level"),
+        CATEGORY,
+        SEGMENT,
+        "__rev",
+        "Unidades_Vendidas",
+        "Num_Transacciones",
+    )
+    # The grand total comes from a global aggregate over the category rows
+    # (exact, as the sums are decimal), so it exists even for empty input.
+    total = rolled.filter(F.col("__gid") == 1).agg(
+        F.lit("total").alias("level"),
+        F.lit(None).cast("string").alias(CATEGORY),
+        F.lit(None).cast("string").alias(SEGMENT),
+        F.sum("__rev").alias("__rev"),
+        F.sum("Unidades_Vendidas").cast("bigint").alias("Unidades_Vendidas"),
+        F.coalesce(F.sum("Num_Transacciones"), F.lit(0)).cast("bigint").alias("Num_Transacciones"),
+    )
+    return parts.unionByName(total).select(
+        "level",
         CATEGORY,
         SEGMENT,
         round_half_up("__rev", 2).alias("Total_Ventas"),
