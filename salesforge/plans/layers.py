@@ -117,6 +117,16 @@ def build_bronze_from_csv(spark: SparkSession, csv_path: str, bronze_path: str,
     return JobResult(bronze, {"table_profile": quality.table_profile(bronze)})
 
 
+def _child_session(spark: SparkSession) -> SparkSession:
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        try:
+            child.conf.set(key, value)
+        except Exception:  # static settings are shared already and cannot be set
+            pass
+    return child
+
+
 def build_silver(spark: SparkSession, bronze_path: str, silver_path: str, rules=RANGE_RULES) -> JobResult:
     """Bronze -> Silver with the seven cleaning steps.
 
@@ -125,7 +135,11 @@ def build_silver(spark: SparkSession, bronze_path: str, silver_path: str, rules=
     rows and the range violations before clamping.
     Reports: ``null_counts``, ``range_violations``, ``cleaning_audit``.
     """
-    bronze = read_layer(spark, bronze_path, "Bronze")
+    # The write and its observation run in a child session (same context and
+    # settings): once a session has served an observation, later jobs that
+    # capture it (Spark ML transforms) can fail to serialize.
+    work = _child_session(spark)
+    bronze = read_layer(work, bronze_path, "Bronze")
     cols = list(bronze.columns)
     counts = (
         bronze.agg(

@@ -32,3 +32,16 @@ def test_clusters_cover_every_row(spark, data_dir):
     assert len(out) == 4
     assert sum(r.rows for r in out) == reports.silver(spark, data_dir).count()
     assert sum(r.share_pct for r in out) == pytest.approx(100.0, abs=0.05)
+
+
+def test_binned_auc_matches_pair_count(spark):
+    import itertools
+    import random
+
+    rnd = random.Random(1)
+    data = [(float(rnd.random() < 0.4), round(rnd.random(), 3)) for _ in range(300)]
+    pos = [s for y, s in data if y == 1.0]
+    neg = [s for y, s in data if y == 0.0]
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p, n in itertools.product(pos, neg))
+    df = spark.createDataFrame(data, "label double, score double")
+    assert models.binned_auc(df, bins=1000) == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-3)
