@@ -199,6 +199,7 @@ def price_sigma_clipping(
         .checkpoint()
     )
     cols = ["__scat", "__total", "__lo", "__hi", "__shift", "__k", "__m", "__s", "__iter", "__done"]
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for _ in range(max_passes):
         active = state.filter(~F.col("__done"))
         kept = values.join(active, F.col("__cat").eqNullSafe(F.col("__scat")), "inner").filter(
@@ -235,7 +236,11 @@ def price_sigma_clipping(
             (F.col("__iter") + F.when(shrank, 1).otherwise(0)).alias("__iter"),
             stable.alias("__done"),
         )
-        state = state.filter(F.col("__done")).select(*cols).unionByName(advanced).checkpoint()
+        # The union would add partitions every pass; a narrow coalesce keeps the
+        # one-row-per-category state at the session's shuffle width.
+        state = (
+            state.filter(F.col("__done")).select(*cols).unionByName(advanced).coalesce(width).checkpoint()
+        )
         if state.filter(~F.col("__done")).isEmpty():
             break
     return state.select(
