@@ -8,7 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from salesforge.llm import contamination, language, near_duplicates, quality, word_bpe
+from salesforge.llm import contamination, language, main_text, near_duplicates, quality, url_rules, warc, word_bpe
+
+#: Hosts and paths that a crawl blocks or allows.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +63,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold at least 80 percent of a benchmark item's five-word shingles."""
     return contamination.contaminated_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, matching rule and verdict of every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.match_url_rules(_table(spark, data_dir, "pages"), rules)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from the archives that it was written to."""
+    records = warc.read_archives(warc.write_archives(_table(spark, data_dir, "pages"), date="2024-01-01T00:00:00Z"))
+    return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = main_text.extract_main_text(pages)
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
