@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from salesforge.llm import language, quality, word_bpe
 from salesforge.llm.contamination import contaminated_documents
 from salesforge.llm.near_duplicates import near_duplicate_groups
-from salesforge.llm.tables import stored
+from salesforge.llm.tables import read_table, size_batches, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of no language: null texts and texts without letters."""
+    size_batches(spark)
     found = language.predict_language(language.fit_language_model(docs), docs["text"])
     return docs.filter(found["lang"] != language.UNKNOWN)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely junk or toxic than not."""
-    model = quality.fit_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     shares = quality.site_posteriors(docs, model, "source", "lang")
     scored = quality.with_quality(docs, model, shares, "source", "lang", out_col="_quality_score")
     return scored.filter("_quality_score >= 0.5").select(*docs.columns)
@@ -33,19 +34,21 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 percent of its shingles."""
+    size_batches(spark)
     dropped = stored(near_duplicate_groups(docs, percent=80).filter("not kept").select("doc_id"), "near_duplicates")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    items = read_table(spark, sf_dir, "benchmark")
     dropped = stored(contaminated_documents(docs, items).select("doc_id").distinct(), "contaminated")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
+    size_batches(spark)
     vocabulary = word_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     encoded = docs.select("doc_id", "lang", "source", word_bpe.encode_text(vocabulary, docs["text"]).alias("ids"))
     return encoded.withColumn("n_tokens", F.size("ids")).withColumn("decoded", word_bpe.decode_ids(vocabulary, "ids"))
@@ -62,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder of tables."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
     return docs

@@ -23,7 +23,8 @@ FAMILIES = {
     "turkic": ["az", "kk", "ky", "tr", "uz"],
 }
 UNKNOWN = "und"
-BUCKETS = 1 << 13
+BUCKET_BITS = 12
+BUCKETS = 1 << BUCKET_BITS
 #: Documents to learn from, over all languages; each language gets an equal part.
 SAMPLE_DOCS = 1200
 
@@ -58,7 +59,7 @@ def gram_frequencies(column: pa.Array) -> Iterator[np.ndarray]:
         gram = codes
         for width in (2, 3):
             gram = gram[:-1] * np.uint32(0x01000193) ^ codes[width - 1 :]
-            bucket = (gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - 13)
+            bucket = (gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)
             inside = (owner[width - 1 :] == owner[: len(gram)]) & ((codes[width - 1 :] != 0x20) | (codes[width - 2 : -1] != 0x20))
             counts += np.bincount(owner[: len(gram)][inside] * BUCKETS + bucket[inside], minlength=len(counts))
         counts = counts.reshape(b - a, BUCKETS)

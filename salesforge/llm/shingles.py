@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are hashed at a time; one longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -77,7 +77,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, space: np.ndarray = _SPACE
     at = np.flatnonzero(starts)
     if not len(at):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
-    size = 1 << max(20, int(len(data) - 1).bit_length())
+    size = 1 << max(18, int(len(data) - 1).bit_length())
     power, inverse = _powers(size)
     codes = np.where(space, np.uint64(0), _BYTE)
     sums = np.add.reduceat(codes[data] * power[: len(data)], at)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,15 +19,20 @@ import regex
 from pyspark.sql import Column, functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-#: Words that a task remembers; beyond that it starts a new table.
-TABLE_WORDS = 500_000
-#: Characters of text that are split at a time.
-SLICE_CHARS = 1 << 20
+#: Words and parts of words that a task remembers; beyond that it starts new tables.
+TABLE_WORDS = 250_000
+TABLE_PARTS = 200_000
+#: Texts that are encoded or decoded at a time.
+SLICE_TEXTS = 100
 
 _SPACES = regex.compile(r"\s+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")  # white space for str.split() only
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class WordTable:
     """The token ids of distinct words, each encoded when it is first seen.
 
@@ -48,14 +53,17 @@ class WordTable:
         self.encoder.normalizer = normalizers.Sequence([])
         self.encoder.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.pieces = pa.array([whole.id_to_token(i) or "" for i in range(whole.get_vocab_size())], pa.large_string())
-        self._clear()
+        self._forget_words()
+        self._forget_parts()
 
-    def _clear(self) -> None:
+    def _forget_words(self) -> None:
         self.places: dict[str, int] = {}
-        self.part_ids: dict[str, list[int]] = {text: [i] for text, i in self.special.items()}
         self.ids = np.empty(0, np.int32)
         self.bounds = np.zeros(1, np.int64)
 
+    def _forget_parts(self) -> None:
+        self.part_ids: dict[str, bytes] = {text: _packed([i]) for text, i in self.special.items()}
+
     def _parts(self, word: str) -> list[str]:
         """What the vocabulary's rules split a word into; special strings stay whole."""
         if self.special_pattern is None or not self.special_pattern.search(word):
@@ -65,20 +73,23 @@ class WordTable:
 
     def _learn(self, words: list[str]) -> None:
         """Add words that the table lacks."""
+        if len(self.part_ids) > TABLE_PARTS:
+            self._forget_parts()
         parts = [self._parts(word) for word in words]
         new = [p for p in dict.fromkeys(p for ps in parts for p in ps) if p not in self.part_ids]
-        encoded = self.encoder.encode_batch_fast(new, add_special_tokens=False)
-        self.part_ids.update((p, e.ids) for p, e in zip(new, encoded))
-        ids = [[i for p in ps for i in self.part_ids[p]] for ps in parts]
+        for start in range(0, len(new), 2000):
+            some = new[start : start + 2000]
+            self.part_ids.update((p, _packed(e.ids)) for p, e in zip(some, self.encoder.encode_batch_fast(some, add_special_tokens=False)))
+        ids = [b"".join([self.part_ids[p] for p in ps]) for ps in parts]
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
-        self.ids = np.concatenate([self.ids, np.array([i for word in ids for i in word], np.int32)])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(word) for word in ids], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.int32)])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(word) // 4 for word in ids], dtype=np.int64)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, and each text's bounds in them."""
         words = [_SPACES.split(text) if _SEPARATORS.search(text) else text.split() for text in texts]
         if len(self.places) > TABLE_WORDS:
-            self._clear()
+            self._forget_words()
         distinct: dict[str, None] = {}
         for row in words:
             distinct.update(dict.fromkeys(row))
@@ -114,8 +125,8 @@ def encode_text(vocabulary: str, text: str | Column) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         table = _word_table(vocabulary)
         parts, bounds = [], [np.zeros(1, np.int64)]
-        for some in _slices(texts):
-            ids, ends = table.encode(some)
+        for start in range(0, len(texts), SLICE_TEXTS):
+            ids, ends = table.encode([text or "" for text in texts.slice(start, SLICE_TEXTS).to_pylist()])
             parts.append(ids)
             bounds.append(bounds[-1][-1] + ends[1:])
         return pa.ListArray.from_arrays(pa.array(np.concatenate(bounds).astype(np.int32)), pa.array(np.concatenate([*parts, np.empty(0, np.int32)])))
@@ -123,18 +134,6 @@ def encode_text(vocabulary: str, text: str | Column) -> Column:
     return encode(text)
 
 
-def _slices(texts: pa.Array) -> Iterator[list[str]]:
-    some, held = [], 0
-    for text in texts.to_pylist():
-        some.append(text or "")
-        held += len(some[-1])
-        if held >= SLICE_CHARS:
-            yield some
-            some, held = [], 0
-    if some:
-        yield some
-
-
 def decode_ids(vocabulary: str, ids: str | Column) -> Column:
     """The pieces of each row's ids, parted by spaces, as a vocabulary without a decoder gives them.
 
@@ -145,8 +144,8 @@ def decode_ids(vocabulary: str, ids: str | Column) -> Column:
     def decode(rows: pa.Array) -> pa.Array:
         pieces = _word_table(vocabulary).pieces
         out = []
-        for start in range(0, len(rows), 200):
-            part = rows.slice(start, 200)
+        for start in range(0, len(rows), SLICE_TEXTS):
+            part = rows.slice(start, SLICE_TEXTS)
             flat = part.flatten()
             known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces))), flat, None)
             lengths = pc.fill_null(pc.list_value_length(part), 0).to_numpy()
