@@ -101,3 +101,18 @@ def utc_date(ts: str | Column) -> Column:
 def utc_midnight(d: str | Column, plus_days: int = 0) -> Column:
     """The instant of 00:00 UTC on date ``d`` plus ``plus_days`` days."""
     return F.timestamp_seconds((F.unix_date(col(d)) + plus_days).cast("long") * 86400)
+
+
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+
+
+def parse_number(text: Column, dtype: T.DataType) -> Column:
+    """A field's text as a number: NULL unless it is a finite number of that type, or NaN for a double.
+
+    Plain casts also accept type suffixes, hexadecimal floats and infinities.
+    """
+    if not isinstance(dtype, T.DoubleType):
+        return F.when(text.rlike(INTEGER_TEXT), text.try_cast(dtype))
+    value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast(dtype))
+    return F.when(text == "NaN", F.lit(float("nan"))).when(F.abs(value) < float("inf"), value)

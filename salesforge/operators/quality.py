@@ -156,13 +156,12 @@ def null_counts_by_file(lines: DataFrame) -> DataFrame:
     One aggregate per file over its lines (header and blank lines included, so
     files without records still appear with zero counts), then seven rows each.
     """
-    first = drops.pick_delivery(lines, "first")
+    first = drops.pick_delivery(lines, "first").withColumn("__rec", drops.parse_fields(drops.line_text()))
     data = drops.is_data_line()
-    rec = drops.parse_fields(drops.line_text())
     agg = first.groupBy(drops.FILE).agg(
         F.count_if(data).alias("__records"),
         *[
-            F.count_if(data & is_missing(rec[c], drops.RAW_SCHEMA[c].dataType)).alias(f"__n{i}")
+            F.count_if(data & is_missing(drops.typed_field("__rec", c), drops.RAW_SCHEMA[c].dataType)).alias(f"__n{i}")
             for i, c in enumerate(RAW_COLUMNS)
         ],
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesforge.functions.expressions import money_avg, money_sum, round_half_up
 from salesforge.operators.kpis import revenue
 from salesforge.schema import CATEGORY, DATE, SEGMENT, UNITS
+from salesforge.session import ensure_checkpoint_dir
 
 
 def _year_month(df: DataFrame):
@@ -204,16 +205,26 @@ def revenue_pareto_categories(df: DataFrame, core_pct: float = 80.0) -> DataFram
     """Categories by revenue with cumulative share; ``core`` marks those that
     start below ``core_pct`` percent of the running total.
 
-    The running sum orders the per-category aggregate (one row per category),
-    not transactions.
+    Categories are cut into ranges of revenue.  Each range adds up its own, on top
+    of the totals of the ranges before it, so no task sees all categories.
     """
-    per_cat = df.groupBy(CATEGORY).agg(F.sum(revenue()).alias("revenue"))
+    ensure_checkpoint_dir(df.sparkSession)
     order = [F.col("revenue").desc(), F.col(CATEGORY).asc_nulls_first()]
-    w = Window.orderBy(*order)
+    per_cat = df.groupBy(CATEGORY).agg(F.sum(revenue()).alias("revenue"))
+    ranged = per_cat.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy("__range").agg(F.sum("revenue").alias("__sum"), F.count(F.lit(1)).alias("__n"))
+    before_it = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "__range",
+        F.coalesce(F.sum("__sum").over(before_it), F.lit(0.0)).alias("__run_before"),
+        F.coalesce(F.sum("__n").over(before_it), F.lit(0)).alias("__n_before"),
+        F.sum("__sum").over(Window.partitionBy()).alias("__total"),
+    )
+    w = Window.partitionBy("__range").orderBy(*order)
     running = (
-        per_cat.withColumn("position", F.row_number().over(w))
-        .withColumn("__run", F.sum("revenue").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("__total", F.sum("revenue").over(Window.partitionBy()))
+        ranged.join(offsets, "__range")
+        .withColumn("position", F.row_number().over(w) + F.col("__n_before"))
+        .withColumn("__run", F.sum("revenue").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) + F.col("__run_before"))
     )
     pct = F.try_divide(F.col("__run") * 100.0, F.col("__total"))
     before = F.try_divide((F.col("__run") - F.col("revenue")) * 100.0, F.col("__total"))

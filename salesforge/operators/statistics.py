@@ -156,7 +156,7 @@ def approx_heavy_categories(df: DataFrame, min_share: float = 0.05) -> DataFrame
 
 
 def price_sigma_clipping(
-    df: DataFrame, sigmas: float = 3.0, max_passes: int = 10000, rel_tolerance: float = 1e-12
+    df: DataFrame, sigmas: float = 3.0, rel_tolerance: float = 1e-12
 ) -> DataFrame:
     """Iterative sigma clipping of price per category.
 
@@ -200,7 +200,7 @@ def price_sigma_clipping(
     )
     cols = ["__scat", "__total", "__lo", "__hi", "__shift", "__k", "__m", "__s", "__iter", "__done"]
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for _ in range(max_passes):
+    while True:  # a pass that drops nothing ends a category, so this ends
         active = state.filter(~F.col("__done"))
         kept = values.join(active, F.col("__cat").eqNullSafe(F.col("__scat")), "inner").filter(
             (F.col("__p") >= F.col("__lo")) & (F.col("__p") <= F.col("__hi"))

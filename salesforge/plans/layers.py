@@ -29,6 +29,7 @@ from salesforge.schema import (
     GOLD_TOP_SCHEMA,
     RANGE_RULES,
     RAW_COLUMNS,
+    RAW_SCHEMA,
     SPEND,
     UNITS,
 )
@@ -109,7 +110,7 @@ def build_bronze(spark: SparkSession, lines_path: str, bronze_path: str) -> JobR
     return JobResult(bronze, {"table_profile": quality.table_profile(bronze)})
 
 
-def build_bronze_from_csv(spark: SparkSession, csv_path: str, bronze_path: str, schema=None) -> JobResult:
+def build_bronze_from_csv(spark: SparkSession, csv_path: str, bronze_path: str, schema=RAW_SCHEMA) -> JobResult:
     """A CSV file or folder -> Bronze Parquet, profiled."""
     raw = read_raw_csv(spark, csv_path, schema)
     write_layer(raw, bronze_path)
@@ -120,10 +121,8 @@ def build_bronze_from_csv(spark: SparkSession, csv_path: str, bronze_path: str,
 def _child_session(spark: SparkSession) -> SparkSession:
     child = spark.newSession()
     for key, value in spark.conf.getAll.items():
-        try:
+        if spark.conf.isModifiable(key):  # the others are shared already
             child.conf.set(key, value)
-        except Exception:  # static settings are shared already and cannot be set
-            pass
     return child
 
 

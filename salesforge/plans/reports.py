@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesforge.operators import cleaning, kpis, models, quality, questions, seasonality, statistics
+from salesforge.operators import cleaning, customers, kpis, models, quality, questions, seasonality, statistics
 from salesforge.operators.export import detail_extract as _detail_extract
 from salesforge.plans import layers
 from salesforge.schema import CATEGORY, GOLD_CATEGORY, SQL_DATABASE
 from salesforge.session import new_run_dir
 from salesforge.sources import catalog, documents, drops
-from salesforge.streaming import arrivals, upsert
+from salesforge.streaming import arrivals
 from salesforge.streaming import drops as drop_stream
 
 BRONZE_TABLE = "txn_bronze"
@@ -254,13 +254,6 @@ def build_bronze(spark, data_dir):
     return layers.build_bronze(spark, table_path(data_dir, LINES_TABLE), f"{root}/bronze").output
 
 
-def _silver_layer(spark, data_dir, root):
-    paths = layers.LayerPaths(root)
-    layers.write_layer(bronze(spark, data_dir), paths.bronze)
-    layers.build_silver(spark, paths.bronze, paths.silver)
-    return paths
-
-
 def build_silver(spark, data_dir):
     root = new_run_dir(spark, "silver")
     return layers.build_silver(spark, table_path(data_dir, BRONZE_TABLE), f"{root}/silver").output
@@ -273,6 +266,14 @@ def build_gold(spark, data_dir):
     return layers.build_gold(spark, paths.silver, paths.gold).output
 
 
+def build_customer_gold(spark, data_dir):
+    """Sales per customer as a table of the Gold layer."""
+    read = lambda name: spark.read.parquet(table_path(data_dir, name))
+    path = f"{new_run_dir(spark, 'customers')}/gold/customers"
+    layers.write_layer(customers.customer_sales(read("orders"), read("customer"), read("nation"), read("region")), path)
+    return layers.read_layer(spark, path, "Gold customers")
+
+
 def _published(spark, data_dir, db=SQL_DATABASE):
     root = new_run_dir(spark, "catalog")
     paths = layers.LayerPaths(root)
@@ -290,38 +291,43 @@ def list_tables(spark, data_dir):
     return catalog.list_tables(spark, SQL_DATABASE)
 
 
+def _publish_kpi(spark, data_dir, key, kpi):
+    """Publish just the Gold table that a question reads."""
+    catalog.publish_gold_tables(spark, {key: kpi(silver(spark, data_dir))}, new_run_dir(spark, "catalog"))
+
+
 def top_categories_by_revenue(spark, data_dir):
-    _published(spark, data_dir)
+    _publish_kpi(spark, data_dir, "category", kpis.sales_by_category)
     return questions.top_categories_by_revenue(spark)
 
 
 def segments_by_discount(spark, data_dir):
-    _published(spark, data_dir)
+    _publish_kpi(spark, data_dir, "segment", kpis.discount_by_segment)
     return questions.segments_by_discount(spark)
 
 
 def best_selling_category(spark, data_dir):
-    _published(spark, data_dir)
+    _publish_kpi(spark, data_dir, "top", kpis.top_categories_by_units)
     return questions.best_selling_category(spark)
 
 
 def categories_by_price(spark, data_dir):
-    _published(spark, data_dir)
+    _publish_kpi(spark, data_dir, "category", kpis.sales_by_category)
     return questions.categories_by_price(spark)
 
 
 def units_by_discount(spark, data_dir):
-    _published(spark, data_dir)
+    catalog.publish_silver_table(spark, silver(spark, data_dir), new_run_dir(spark, "catalog"))
     return questions.units_by_discount(spark)
 
 
 def business_summary(spark, data_dir):
-    _published(spark, data_dir)
+    catalog.publish_silver_table(spark, silver(spark, data_dir), new_run_dir(spark, "catalog"))
     return questions.business_summary(spark)
 
 
 def monthly_seasonality(spark, data_dir):
-    _published(spark, data_dir)
+    catalog.publish_silver_table(spark, silver(spark, data_dir), new_run_dir(spark, "catalog"))
     return questions.monthly_seasonality(spark)
 
 
@@ -365,21 +371,21 @@ def kpi_drift_vs_previous_export(spark, data_dir):
 
 # Streams over the landed drop-file lines.
 
-def _ingest(spark, data_dir):
-    root = new_run_dir(spark, "ingest")
-    return drop_stream.run_ingest(spark, data_dir.rstrip("/"), root, file_glob=f"{LINES_TABLE}.parquet")
+def _deliveries(spark, data_dir, which):
+    log = drop_stream.DeliveryLog(new_run_dir(spark, f"deliveries-{which}"), which)
+    return drop_stream.run_deliveries(spark, data_dir.rstrip("/"), log, file_glob=f"{LINES_TABLE}.parquet")
 
 
 def ingest_drops_stream(spark, data_dir):
-    return drop_stream.ingested_records(spark, _ingest(spark, data_dir))
+    return drop_stream.bronze_records(spark, _deliveries(spark, data_dir, "first"))
 
 
 def stream_daily_category_units(spark, data_dir):
-    return drop_stream.daily_category_units(spark, _ingest(spark, data_dir))
+    return drop_stream.daily_category_units(spark, _deliveries(spark, data_dir, "first"))
 
 
 def stream_late_records(spark, data_dir):
-    return drop_stream.late_records(spark, _ingest(spark, data_dir))
+    return drop_stream.late_records(spark, _deliveries(spark, data_dir, "first"))
 
 
 def stream_arrival_windows(spark, data_dir):
@@ -389,11 +395,8 @@ def stream_arrival_windows(spark, data_dir):
 
 
 def upsert_bronze_by_file(spark, data_dir):
-    root = new_run_dir(spark, "upsert")
-    table = upsert.run_upsert(
-        spark, data_dir.rstrip("/"), f"{root}/bronze", f"{root}/_checkpoint", file_glob=f"{LINES_TABLE}.parquet"
-    )
-    return upsert.bronze_table(spark, table)
+    """The latest delivery of each file replaces its earlier ones."""
+    return drop_stream.bronze_records(spark, _deliveries(spark, data_dir, "latest"))
 
 
 # Models.

@@ -28,8 +28,6 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
-RAW_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
-
 # Silver keeps the raw columns, with Date parsed to a date.
 SILVER_SCHEMA = T.StructType(
     [

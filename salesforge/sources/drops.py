@@ -15,9 +15,14 @@ header.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from salesforge.functions.expressions import parse_number
 from salesforge.schema import DOUBLE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, UNITS
 
 FILE = "file_name"
@@ -32,16 +37,14 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
-    "nanValue": "NaN",
+    "columnNameOfCorruptRecord": "uneven_line",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Every field as text, for validation.
-TEXT_DDL = ", ".join(f"{c} string" for c in RAW_COLUMNS)
-
-# A comma that separates fields: one followed by an even number of quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Every field as text.  The parser also keeps a line whose fields are not seven.
+UNEVEN = "uneven_line"
+TEXT_DDL = ", ".join(f"{c} string" for c in [*RAW_COLUMNS, UNEVEN])
 
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 INTEGER_PATTERN = r"^-?[0-9]+\z"
@@ -76,18 +79,14 @@ def pick_delivery(lines: DataFrame, which: str = "latest") -> DataFrame:
 
 
 def parse_fields(text: Column) -> Column:
-    """The seven Bronze fields of a line as a typed struct."""
-    return F.from_csv(text, F.lit(RAW_SCHEMA.simpleString()[7:-1].replace(":", " ")), CSV_OPTIONS)
-
-
-def parse_text_fields(text: Column) -> Column:
-    """The seven fields of a line as text, unquoted."""
+    """A line's seven fields as text, unquoted, and whether their number was another."""
     return F.from_csv(text, F.lit(TEXT_DDL), CSV_OPTIONS)
 
 
-def field_count(text: Column) -> Column:
-    """Number of fields of a line under the quoting rules."""
-    return F.size(F.split(text, FIELD_SEPARATOR))
+def typed_field(fields: str, name: str) -> Column:
+    """One Bronze value of a column of parsed fields."""
+    value, dtype = F.col(f"{fields}.{name}"), RAW_SCHEMA[name].dataType
+    return value if isinstance(dtype, T.StringType) else parse_number(value, dtype)
 
 
 def parse_records(lines: DataFrame, keep: tuple[str, ...] = (FILE, LINE_NO)) -> DataFrame:
@@ -100,7 +99,7 @@ def parse_records(lines: DataFrame, keep: tuple[str, ...] = (FILE, LINE_NO)) ->
     return (
         lines.filter(is_data_line())
         .select(*keep, parse_fields(line_text()).alias(rec))
-        .select(*keep, *[F.col(f"{rec}.{c}").alias(c) for c in RAW_COLUMNS])
+        .select(*keep, *[typed_field(rec, c).alias(c) for c in RAW_COLUMNS])
     )
 
 
@@ -114,43 +113,37 @@ def bronze_rows(lines: DataFrame, which: str = "latest") -> DataFrame:
     return bronze_records(lines, which, keep=()).select(*RAW_COLUMNS)
 
 
-def line_problem(text: Column) -> Column:
-    """Why a checked line is malformed: ``field_count``, ``bad_number`` or NULL."""
-    fields = parse_text_fields(text)
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """The data lines of each file's first delivery, parsed once, with a ``reason``.
 
-    def number_ok(name: str, pattern: str, nan: bool) -> Column:
-        v = fields[name]
-        ok = v.isNull() | v.rlike(pattern)
-        return ok | (v == "NaN") if nan else ok
+    ``reason`` is ``field_count`` or ``bad_number`` for a malformed line, else NULL.
+    Fields are counted by the parser itself.
+    """
+    fields = "__fields"
 
-    numbers_ok = (
-        number_ok(DOUBLE_COLUMNS[0], DECIMAL_PATTERN, True)
-        & number_ok(DOUBLE_COLUMNS[1], DECIMAL_PATTERN, True)
-        & number_ok(DOUBLE_COLUMNS[2], DECIMAL_PATTERN, True)
-        & number_ok(UNITS, INTEGER_PATTERN, False)
-    )
-    return F.when(field_count(text) != 7, F.lit("field_count")).when(~numbers_ok, F.lit("bad_number"))
+    def bad_number(name: str) -> Column:
+        v = F.col(f"{fields}.{name}")
+        ok = v.rlike(INTEGER_PATTERN) if name == UNITS else v.rlike(DECIMAL_PATTERN) | (v == "NaN")
+        return v.isNotNull() & ~ok
+
+    numbers = functools.reduce(operator.or_, [bad_number(c) for c in (*DOUBLE_COLUMNS, UNITS)])
+    reason = F.when(F.col(f"{fields}.{UNEVEN}").isNotNull(), "field_count").when(numbers, "bad_number")
+    first = pick_delivery(lines, "first").filter(is_data_line())
+    parsed = first.select(FILE, LINE_NO, LINE, ARRIVED, parse_fields(line_text()).alias(fields))
+    return parsed.select(FILE, LINE_NO, LINE, ARRIVED, reason.alias("reason"))
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
-    """Checked lines of each file's first delivery that are not well-formed.
-
-    Columns: file_name, line_no, line (as stored), reason.
-    """
-    first = pick_delivery(lines, "first").filter(is_data_line())
-    return (
-        first.select(FILE, LINE_NO, LINE, line_problem(line_text()).alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
+    """Malformed lines: file_name, line_no, line (as stored), reason."""
+    return checked_lines(lines).filter(F.col("reason").isNotNull()).drop(ARRIVED)
 
 
 def well_formed_lines(lines: DataFrame) -> DataFrame:
     """Data lines of each file's first delivery that pass validation."""
-    first = pick_delivery(lines, "first").filter(is_data_line())
-    return first.filter(line_problem(line_text()).isNull())
+    return checked_lines(lines).filter(F.col("reason").isNull()).drop("reason")
 
 
 def business_day(c: str | Column = FILE) -> Column:
     """The business day named in a drop file name ``ventas_<yyyymmdd>_...``."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.to_date(F.regexp_extract(c, r"_([0-9]{8})_", 1), "yyyyMMdd")
+    return F.try_to_date(F.regexp_extract(c, r"_([0-9]{8})_", 1), "yyyyMMdd")

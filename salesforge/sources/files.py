@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from salesforge.functions.expressions import parse_number
+from salesforge.schema import RAW_SCHEMA
+
 
 class MissingLayerError(FileNotFoundError):
     """An input layer or folder that a job needs does not exist."""
@@ -29,15 +33,19 @@ def require_path(spark: SparkSession, path: str, layer: str) -> None:
         raise MissingLayerError(layer, path)
 
 
-def read_raw_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV with a header; types are inferred unless ``schema`` is given.
+def read_raw_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA, multi_line: bool = True) -> DataFrame:
+    """Read a plain CSV export with a header and RFC 4180 quoting.
 
-    Passing the schema avoids the extra pass that inference costs.
+    Text is kept exactly, an empty field is NULL, and a numeric field that is not a
+    number of its type is NULL.  ``multi_line=False`` lets Spark split large files,
+    if no field holds a line break.
     """
     require_path(spark, path, "raw CSV")
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    options = {"header": "true", "quote": '"', "escape": '"', "multiLine": str(multi_line).lower(),
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    text = spark.read.options(**options).schema(StructType([StructField(f.name, StringType()) for f in schema.fields])).csv(path)
+    typed = lambda f: F.col(f.name) if isinstance(f.dataType, StringType) else parse_number(F.col(f.name), f.dataType)
+    return text.select(*[F.when(F.col(f.name) != "", typed(f)).alias(f.name) for f in schema.fields])
 
 
 def write_layer(df: DataFrame, path: str) -> None:
@@ -54,22 +62,31 @@ def read_layer(spark: SparkSession, path: str, layer: str = "input") -> DataFram
         raise MissingLayerError(layer, path) from exc
 
 
-# CSV options for KPI reports: RFC 4180 quoting, text kept exactly (no
-# whitespace trimming), and the Hive text-file marker for NULL so that an empty
-# string and a missing value stay different after a round trip.
+# CSV options for KPI reports: RFC 4180 quoting, text kept exactly, line breaks
+# included, and ``\N`` for NULL.  Text that begins with a backslash gets one more,
+# so that no text reads as NULL.
 REPORT_CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    "quoteAll": "true",
+    "multiLine": "true",
+    "lineSep": "\n",
     "nullValue": "\\N",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
+def _text_columns(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else f.name for f in df.schema.fields])
+
+
 def write_report_csv(df: DataFrame, path: str) -> None:
     """Replace a KPI table with a CSV that has a header."""
-    df.write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(path)
+    marked = _text_columns(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    marked.write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -77,4 +94,4 @@ def read_report_csv(spark: SparkSession, path: str, schema: StructType | None =
     reader = spark.read.options(**REPORT_CSV_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    return _text_columns(reader.csv(path), lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))

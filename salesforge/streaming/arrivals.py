@@ -1,11 +1,9 @@
-"""Hourly arrival counts of drop-file deliveries, as a stateful stream.
+"""Hourly arrival counts of drop-file deliveries, as a stream.
 
-A delivery is all lines with one (file_name, arrived_at).  The stream keeps,
-per hour window and delivery, the set of its data line numbers (so stored
-copies of a line count once) in Spark's state store, with a watermark on
-arrival time that retires finished hours.  Each micro-batch emits the
-updated deliveries (update mode) to a batch-keyed folder; the final result
-takes each delivery's latest state and sums per window.
+A delivery is all lines with one (file_name, arrived_at).  Each micro-batch writes
+its distinct lines, without their text, to a folder of its own.  Windows are counted
+over all batches, so deliveries may land in any order and spread over batches, and
+no delivery is held in one place.
 """
 
 from __future__ import annotations
@@ -19,28 +17,6 @@ from salesforge.streaming.drops import BATCH, lines_stream
 WINDOW_START = "window_start"
 
 
-def delivery_windows(lines: DataFrame, window: str = "1 hour", watermark: str = "1 day") -> DataFrame:
-    """Streaming aggregate: per (hour window, delivery) the set of data line numbers."""
-    data_line = F.when(drops.is_data_line(), F.col(drops.LINE_NO))
-    return (
-        lines.withWatermark(drops.ARRIVED, watermark)
-        # The delivery's arrival joins the key as epoch microseconds, so the
-        # window stays the stream's only event-time column.
-        .groupBy(
-            F.window(drops.ARRIVED, window).alias("w"),
-            drops.FILE,
-            F.unix_micros(drops.ARRIVED).alias("__arrived_us"),
-        )
-        .agg(F.collect_set(data_line).alias("data_line_nos"))
-        .select(
-            F.col("w.start").alias(WINDOW_START),
-            drops.FILE,
-            F.timestamp_micros("__arrived_us").alias(drops.ARRIVED),
-            F.size("data_line_nos").cast("bigint").alias("data_lines"),
-        )
-    )
-
-
 def run_arrival_windows(
     spark: SparkSession,
     source_dir: str,
@@ -52,12 +28,12 @@ def run_arrival_windows(
     out = f"{root}/arrivals"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
+        seen = batch.select(drops.FILE, drops.ARRIVED, drops.LINE_NO, drops.is_data_line().alias("data_line")).distinct()
+        seen.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
 
-    updates = delivery_windows(lines_stream(spark, source_dir, file_glob, max_files_per_trigger))
     query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(sink)
+        lines_stream(spark, source_dir, file_glob, max_files_per_trigger)
+        .writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{root}/_checkpoint_arrivals")
         .trigger(availableNow=True)
         .start()
@@ -66,13 +42,10 @@ def run_arrival_windows(
     return out
 
 
-def arrival_windows(spark: SparkSession, out: str) -> DataFrame:
-    """(window_start, deliveries, data_lines) from the emitted updates."""
-    latest = (
-        spark.read.parquet(out)
-        .groupBy(WINDOW_START, drops.FILE, drops.ARRIVED)
-        .agg(F.max_by("data_lines", BATCH).alias("data_lines"))
-    )
-    return latest.groupBy(WINDOW_START).agg(
+def arrival_windows(spark: SparkSession, out: str, window: str = "1 hour") -> DataFrame:
+    """(window_start, deliveries, data_lines) over all batches."""
+    seen = spark.read.parquet(out).select(drops.FILE, drops.ARRIVED, drops.LINE_NO, "data_line").distinct()
+    deliveries = seen.groupBy(drops.FILE, drops.ARRIVED).agg(F.count_if("data_line").alias("data_lines"))
+    return deliveries.groupBy(F.window(drops.ARRIVED, window).start.alias(WINDOW_START)).agg(
         F.count(F.lit(1)).alias("deliveries"), F.sum("data_lines").cast("bigint").alias("data_lines")
     )

@@ -1,21 +1,17 @@
 """Streaming ingestion of CSV drop files.
 
 Drop-file lines land continuously (``file_name``, ``line_no``, ``line``,
-``arrived_at``).  One streaming query with a ``foreachBatch`` sink ingests
-each file exactly once, from its first delivery, and fans every micro-batch
-out to idempotent, batch-keyed outputs:
-
-* ``bronze/batch_id=N``: the parsed records of the files first seen in batch N;
-* ``registry/batch_id=N``: those files and their first arrival;
-* ``daily/batch_id=N``: partial (event_date, category) record and unit counts
-  of the records that landed in time;
-* ``late/batch_id=N``: records set aside because their file landed too late.
-
-A replayed batch (after a crash or restart) overwrites its own folders with
-the same content, and a file counts as new only if no earlier batch
-registered it, so stopping and restarting at any point never loses or
-duplicates a file.  Progress lives in the query's checkpoint folder.  Final
-results are plain batch aggregates over the written folders.
+``arrived_at``).  A delivery, all lines with one (file_name, arrived_at), may be
+spread over landed files and micro-batches, may land out of order, and may hold
+stored copies of its lines.  So no batch decides what a file's records are:
+
+* ``records/batch_id=N`` holds the parsed records of batch N with their delivery;
+* ``deliveries/batch_id=N`` holds its deliveries, also those without records.
+
+Readers choose one delivery per file over all batches, the first or the latest, and
+count a line once.  A batch leaves out lines of deliveries that an earlier batch has
+already ruled out.  A replayed batch (after a crash or restart) overwrites its own
+folders with the same content, and no batch reads or rewrites earlier records.
 
 The lateness rule is deterministic: a record counts only if its file first
 arrived before 00:00 UTC of its event date plus ``late_after_days`` days,
@@ -33,7 +29,6 @@ from pyspark.sql import types as T
 from salesforge.functions.expressions import normalize_text, strict_date, utc_midnight
 from salesforge.schema import CATEGORY, DATE, RAW_COLUMNS, UNITS
 from salesforge.sources import drops
-from salesforge.sources.files import path_exists
 
 LINES_SCHEMA = T.StructType(
     [
@@ -47,6 +42,7 @@ LINES_SCHEMA = T.StructType(
 FIRST_ARRIVAL = "first_arrival"
 EVENT_DATE = "event_date"
 BATCH = "batch_id"
+CHOSEN = "chosen_arrival"
 
 
 def lines_stream(
@@ -61,32 +57,45 @@ def lines_stream(
     return reader.parquet(source_dir)
 
 
-@dataclass
-class IngestPaths:
-    """Output folders of the ingestion stream below one root."""
+@dataclass(frozen=True)
+class DeliveryLog:
+    """Output folders of a stream of deliveries; ``which`` one of a file counts: ``first`` or ``latest``."""
 
     root: str
+    which: str = "first"
 
     @property
-    def bronze(self) -> str:
-        return f"{self.root}/bronze"
-
-    @property
-    def registry(self) -> str:
-        return f"{self.root}/registry"
+    def records(self) -> str:
+        return f"{self.root}/records"
 
     @property
-    def daily(self) -> str:
-        return f"{self.root}/daily"
-
-    @property
-    def late(self) -> str:
-        return f"{self.root}/late"
+    def deliveries(self) -> str:
+        return f"{self.root}/deliveries"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
+    def chosen(self, deliveries: DataFrame) -> DataFrame:
+        """(file_name, chosen_arrival): the delivery that counts for each file."""
+        pick = {"first": F.min, "latest": F.max}[self.which]
+        return deliveries.groupBy(drops.FILE).agg(pick(drops.ARRIVED).alias(CHOSEN))
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch of landed lines to folders of its own."""
+        spark = batch.sparkSession
+        batch.select(drops.FILE, drops.ARRIVED).distinct().write.mode("overwrite").parquet(f"{self.deliveries}/{BATCH}={batch_id}")
+        known = self.chosen(spark.read.parquet(self.deliveries).filter(F.col(BATCH) <= batch_id))
+        lines = batch.join(known, drops.FILE).filter(F.col(drops.ARRIVED) == F.col(CHOSEN))
+        records = drops.parse_records(drops.unique_lines(lines), keep=(drops.FILE, drops.LINE_NO, drops.ARRIVED))
+        records.write.mode("overwrite").parquet(f"{self.records}/{BATCH}={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every record of the chosen deliveries once, with its file, line number and arrival."""
+        chosen = self.chosen(spark.read.parquet(self.deliveries))
+        records = spark.read.parquet(self.records).join(chosen, drops.FILE).filter(F.col(drops.ARRIVED) == F.col(CHOSEN))
+        return records.dropDuplicates([drops.FILE, drops.LINE_NO]).select(drops.FILE, drops.LINE_NO, drops.ARRIVED, *RAW_COLUMNS)
+
 
 def event_date() -> F.Column:
     return strict_date(F.col(DATE))
@@ -97,101 +106,55 @@ def is_late(late_after_days: int) -> F.Column:
     return F.col(FIRST_ARRIVAL) >= utc_midnight(F.col(EVENT_DATE), late_after_days)
 
 
-class DropIngestBatch:
-    """The ``foreachBatch`` body: ingest one micro-batch of landed lines."""
-
-    def __init__(self, paths: IngestPaths, late_after_days: int = 4):
-        self.paths = paths
-        self.late_after_days = late_after_days
-
-    def _previous_files(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        if not path_exists(spark, self.paths.registry):
-            return None
-        return spark.read.parquet(self.paths.registry).filter(F.col(BATCH) < batch_id).select(drops.FILE)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.groupBy(drops.FILE).agg(F.min(drops.ARRIVED).alias(FIRST_ARRIVAL))
-        seen = self._previous_files(spark, batch_id)
-        if seen is not None:
-            first = first.join(seen, drops.FILE, "left_anti")
-        new_lines = (
-            drops.unique_lines(batch)
-            .join(first, drops.FILE, "inner")
-            .filter(F.col(drops.ARRIVED) == F.col(FIRST_ARRIVAL))
-        )
-        records = drops.parse_records(new_lines, keep=(drops.FILE, drops.LINE_NO, FIRST_ARRIVAL)).persist()
-        try:
-            part = f"{BATCH}={batch_id}"
-            records.write.mode("overwrite").parquet(f"{self.paths.bronze}/{part}")
-            dated = records.withColumn(EVENT_DATE, event_date()).filter(F.col(EVENT_DATE).isNotNull())
-            late = is_late(self.late_after_days)
-            dated.filter(late).select(drops.FILE, drops.LINE_NO, EVENT_DATE, FIRST_ARRIVAL).write.mode(
-                "overwrite"
-            ).parquet(f"{self.paths.late}/{part}")
-            (
-                dated.filter(~late)
-                .groupBy(EVENT_DATE, normalize_text(CATEGORY).alias(CATEGORY))
-                .agg(F.count(F.lit(1)).alias("records"), F.sum(UNITS).cast("bigint").alias("units"))
-                .write.mode("overwrite")
-                .parquet(f"{self.paths.daily}/{part}")
-            )
-            # The registry entry is written last: a batch that fails before this
-            # point is replayed in full and overwrites its partial outputs.
-            first.write.mode("overwrite").parquet(f"{self.paths.registry}/{part}")
-        finally:
-            records.unpersist()
-
-
-def run_ingest(
+def run_deliveries(
     spark: SparkSession,
     source_dir: str,
-    root: str,
+    log: DeliveryLog,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    late_after_days: int = 4,
     after_batch=None,
-) -> IngestPaths:
-    """Run the ingestion stream until every landed file is processed.
+) -> DeliveryLog:
+    """Run the stream until every landed file is in the log.
 
     Running it again later resumes from the checkpoint and picks up only new
     files.  ``after_batch(batch_id)`` is called after each micro-batch has been
     written; if it raises, the query stops there as an interrupted run would.
-    Returns the output folders.
     """
-    paths = IngestPaths(root)
-    body = DropIngestBatch(paths, late_after_days)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        body(batch, batch_id)
+        log.append(batch, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 
-    stream = lines_stream(spark, source_dir, file_glob, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(step)
-        .option("checkpointLocation", paths.checkpoint)
+        lines_stream(spark, source_dir, file_glob, max_files_per_trigger)
+        .writeStream.foreachBatch(step)
+        .option("checkpointLocation", log.checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return paths
+    return log
+
+
+def bronze_records(spark: SparkSession, log: DeliveryLog) -> DataFrame:
+    """The records of each file's chosen delivery: file_name, line_no and the seven Bronze columns."""
+    return log.read(spark).select(drops.FILE, drops.LINE_NO, *RAW_COLUMNS)
 
 
-def ingested_records(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """Every ingested record: file_name, line_no and the seven Bronze columns."""
-    return spark.read.parquet(paths.bronze).select(drops.FILE, drops.LINE_NO, *RAW_COLUMNS)
+def _dated(spark: SparkSession, log: DeliveryLog) -> DataFrame:
+    records = log.read(spark).withColumnRenamed(drops.ARRIVED, FIRST_ARRIVAL).withColumn(EVENT_DATE, event_date())
+    return records.filter(F.col(EVENT_DATE).isNotNull())
 
 
-def daily_category_units(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """(event_date, Product_Category, records, units) over all batches."""
-    return (
-        spark.read.parquet(paths.daily)
-        .groupBy(EVENT_DATE, CATEGORY)
-        .agg(F.sum("records").cast("bigint").alias("records"), F.sum("units").cast("bigint").alias("units"))
+def daily_category_units(spark: SparkSession, log: DeliveryLog, late_after_days: int = 4) -> DataFrame:
+    """(event_date, Product_Category, records, units) of the records that landed in time."""
+    on_time = _dated(spark, log).filter(~is_late(late_after_days))
+    return on_time.groupBy(EVENT_DATE, normalize_text(CATEGORY).alias(CATEGORY)).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(UNITS).cast("bigint").alias("units")
     )
 
 
-def late_records(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+def late_records(spark: SparkSession, log: DeliveryLog, late_after_days: int = 4) -> DataFrame:
     """Records set aside as late: file_name, line_no, event_date, first_arrival."""
-    return spark.read.parquet(paths.late).select(drops.FILE, drops.LINE_NO, EVENT_DATE, FIRST_ARRIVAL)
+    return _dated(spark, log).filter(is_late(late_after_days)).select(drops.FILE, drops.LINE_NO, EVENT_DATE, FIRST_ARRIVAL)

@@ -76,6 +76,20 @@ def test_null_counts_by_file(spark):
     assert got["Units_Sold"] == (9, 3)
 
 
-def test_field_count_respects_quotes(spark):
-    df = spark.createDataFrame([('a,"b,c",d',), ('"x""y",z',), ("p",)], "t string")
-    assert [r[0] for r in df.select(drops.field_count(F.col("t"))).collect()] == [3, 2, 1]
+def test_fields_are_counted_by_the_parser(spark):
+    # Made-up lines: a quote inside a field is text, one at its start opens it.
+    f = "ventas_20230101_p000_000003.csv"
+    body = ['a,5" pipe,1,2,c,3,4', 'a,"b,c",1,2,c,3,4', 'a,5" pipe,1,2,c,3,4,5', "a,b,1,2,c,3,", "a,b,1,2,c,3"]
+    bad = drops.quarantine_lines(lines_df(spark, [(f, i + 2, text, T0) for i, text in enumerate(body)])).collect()
+    assert sorted((r.line_no, r.reason) for r in bad) == [(4, "field_count"), (6, "field_count")]
+
+
+def test_only_real_numbers_count(spark):
+    f = "ventas_20230101_p000_000004.csv"
+    texts = ["12d", "0x1p3", "Inf", "Infinity", "1e999", "NaN", "-2.5", "1e3", "7"]
+    df = lines_df(spark, [(f, i + 2, f"a,b,{t},1,c,1,{t}", T0) for i, t in enumerate(texts)])
+    got = [(r.Price, r.Units_Sold) for r in drops.bronze_records(df, "first").orderBy("line_no").collect()]
+    assert got[:5] == [(None, None)] * 5 and got[5][0] != got[5][0]
+    assert got[6:] == [(-2.5, None), (1000.0, None), (7.0, 7)]
+    nulls = {r.column_name: r.null_count for r in quality.null_counts_by_file(df).collect()}
+    assert nulls["Units_Sold"] == 8

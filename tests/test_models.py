@@ -30,6 +30,7 @@ def test_classifier_beats_majority_on_held_out_rows(spark, data_dir):
 def test_clusters_cover_every_row(spark, data_dir):
     out = reports.transaction_clusters(spark, data_dir).collect()
     assert len(out) == 4
+    assert len({tuple(v for k, v in r.asDict().items() if k.startswith(("avg", "mean"))) for r in out}) == 4
     assert sum(r.rows for r in out) == reports.silver(spark, data_dir).count()
     assert sum(r.share_pct for r in out) == pytest.approx(100.0, abs=0.05)
 

@@ -1,5 +1,6 @@
 """Streams equal their batch counterparts, also across an interrupted run."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from salesforge.functions.expressions import normalize_text, strict_date, utc_midnight
 from salesforge.schema import CATEGORY, DATE, UNITS
 from salesforge.sources import drops
-from salesforge.streaming import arrivals, upsert
+from salesforge.streaming import arrivals
 from salesforge.streaming import drops as stream
 from tests.compare import diff_rows
 
@@ -18,13 +19,14 @@ class Interrupted(Exception):
 
 
 def split_source(spark, data_dir, target, parts=4):
-    """Land the lines as several files, in arrival order, like a landing folder."""
+    """Land the lines as several files that split deliveries, in no order of arrival."""
     lines = spark.read.parquet(os.path.join(data_dir, "txn_csv_lines.parquet"))
-    lines.repartitionByRange(parts, "arrived_at", "file_name").write.parquet(target)
-    # Files land in arrival order: stamp their modification times that way.
-    parts_in_order = sorted(f for f in os.listdir(target) if f.startswith("part-"))
-    for i, name in enumerate(parts_in_order):
-        os.utime(os.path.join(target, name), (1_700_000_000 + i, 1_700_000_000 + i))
+    stored_again = lines.filter("line_no % 50 = 2")
+    part = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(parts))
+    copy = F.pmod(part + 1, F.lit(parts))  # a stored copy lands with another file
+    landed = lines.withColumn("part", part).unionByName(stored_again.withColumn("part", copy))
+    for i in range(parts):
+        landed.filter(F.col("part") == i).drop("part").coalesce(1).write.mode("append").parquet(target)
     return target
 
 
@@ -37,21 +39,26 @@ def source(spark, tmp_path_factory, small_dir):
     return split_source(spark, small_dir, str(tmp_path_factory.mktemp("landing") / "lines"))
 
 
-def test_ingest_survives_interruption(spark, source, scratch_dir):
-    def stop_after_first(batch_id):
+@pytest.mark.parametrize("which", ["first", "latest"])
+def test_deliveries_survive_splits_and_interruption(spark, source, scratch_dir, which):
+    log = stream.DeliveryLog(scratch_dir, which)
+
+    def stop_after_second(batch_id):
         if batch_id == 1:
             raise Interrupted()
 
     with pytest.raises(Exception):
-        stream.run_ingest(spark, source, scratch_dir, max_files_per_trigger=1, after_batch=stop_after_first)
-    paths = stream.run_ingest(spark, source, scratch_dir, max_files_per_trigger=1)
-    got = rows(stream.ingested_records(spark, paths))
-    want = rows(drops.bronze_records(spark.read.parquet(source), "first"))
-    assert not diff_rows(got, want)
+        stream.run_deliveries(spark, source, log, max_files_per_trigger=1, after_batch=stop_after_second)
+    stream.run_deliveries(spark, source, log, max_files_per_trigger=1)
+    want = rows(drops.bronze_records(spark.read.parquet(source), which))
+    assert not diff_rows(rows(stream.bronze_records(spark, log)), want)
+    # Every delivery once more, as a run without the old checkpoint would see them.
+    log.append(spark.read.parquet(source), 99)
+    assert not diff_rows(rows(stream.bronze_records(spark, log)), want)
 
 
 def test_daily_units_and_late_records(spark, source, scratch_dir):
-    paths = stream.run_ingest(spark, source, scratch_dir, max_files_per_trigger=2)
+    log = stream.run_deliveries(spark, source, stream.DeliveryLog(scratch_dir), max_files_per_trigger=2)
     lines = spark.read.parquet(source)
     first = lines.groupBy("file_name").agg(F.min("arrived_at").alias("first_arrival"))
     recs = (
@@ -64,12 +71,20 @@ def test_daily_units_and_late_records(spark, source, scratch_dir):
     want_daily = recs.filter(~late).groupBy("event_date", normalize_text(CATEGORY).alias(CATEGORY)).agg(
         F.count(F.lit(1)), F.sum(UNITS).cast("bigint")
     )
-    assert not diff_rows(rows(stream.daily_category_units(spark, paths)), rows(want_daily))
+    assert not diff_rows(rows(stream.daily_category_units(spark, log)), rows(want_daily))
     want_late = recs.filter(late).select("file_name", "line_no", "event_date", "first_arrival")
-    got_late = stream.late_records(spark, paths)
-    assert not diff_rows(rows(got_late), rows(want_late))
-    counted = stream.daily_category_units(spark, paths).agg(F.sum("records")).collect()[0][0]
-    assert counted + got_late.count() == recs.count()
+    assert not diff_rows(rows(stream.late_records(spark, log)), rows(want_late))
+
+
+def test_redelivery_without_records_empties_a_file(spark, scratch_dir):
+    # Made-up lines: the second delivery of the file has only a header.
+    day = [dt.datetime(2023, 1, d) for d in (2, 3)]
+    schema = "file_name string, line_no int, line string, arrived_at timestamp"
+    log = stream.DeliveryLog(scratch_dir, "latest")
+    log.append(spark.createDataFrame([("f", 1, "Date", day[0]), ("f", 2, "01-01-2023,A,1,1,S,1,1", day[0])], schema), 0)
+    assert stream.bronze_records(spark, log).count() == 1
+    log.append(spark.createDataFrame([("f", 1, "Date", day[1])], schema), 1)
+    assert stream.bronze_records(spark, log).count() == 0
 
 
 def test_arrival_windows_match_batch(spark, source, scratch_dir):
@@ -80,13 +95,3 @@ def test_arrival_windows_match_batch(spark, source, scratch_dir):
     )
     want = per_delivery.groupBy("w").agg(F.count(F.lit(1)), F.sum("n").cast("bigint"))
     assert not diff_rows(rows(arrivals.arrival_windows(spark, out)), rows(want))
-
-
-def test_upsert_latest_delivery_and_idempotent(spark, source, scratch_dir):
-    table, ck = f"{scratch_dir}/bronze", f"{scratch_dir}/ck"
-    upsert.run_upsert(spark, source, table, ck, max_files_per_trigger=1, buckets=8)
-    want = rows(drops.bronze_records(spark.read.parquet(source), "latest"))
-    assert not diff_rows(rows(upsert.bronze_table(spark, table)), want)
-    # Applying every delivery again (a fresh checkpoint) leaves the same table.
-    upsert.run_upsert(spark, source, table, f"{scratch_dir}/ck2", buckets=8)
-    assert not diff_rows(rows(upsert.bronze_table(spark, table)), want)
