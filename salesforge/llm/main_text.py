@@ -8,6 +8,7 @@ from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from xxhash import xxh64_intdigest
 
 from salesforge.llm.tables import stored
 from salesforge.llm.url_rules import url_host
@@ -39,7 +40,10 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "blockquote", "pre", "table", "tbody", "thead", "tr", "td", "th", "hr"}
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
+# Comments and declarations, tags, tags with an open quote or cut off at the end, and text.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|</?[a-zA-Z][^>]*(?:>|\Z)|([^<]+|<)", re.S
+)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -72,8 +76,6 @@ def page_blocks(html: str) -> list[Block]:
     at, end = 0, len(html)
     while at < end:
         token = _TOKEN.match(html, at)
-        if token is None:  # an unclosed tag at the end of a page
-            break
         at = token.end()
         closing, tag, attributes, words = token.groups()
         if words is not None:
@@ -156,8 +158,6 @@ def _tree_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _text_hash(text: str) -> int:
-    from xxhash import xxh64_intdigest
-
     return xxh64_intdigest(text.encode()) - (1 << 63)
 
 
@@ -170,9 +170,9 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     ``dull_branches``).  Blocks are joined by an empty line, with white space inside
     them as one space.  A null or empty page has an empty text.
     """
-    branches = stored(dull_branches(pages, url_col, html_col), "dull_branches").withColumnRenamed("host", "_host")
-    known = pages.join(branches, url_host(F.col(url_col)) == F.col("_host"), "left")
-    return known.withColumn(out_col, _extract(F.col(html_col), F.col("dull"))).select(*[c for c in pages.columns if c != out_col], out_col)
+    branches = stored(dull_branches(pages, url_col, html_col), "dull_branches").toDF("_site_host", "_site_dull")
+    known = pages.join(branches, url_host(F.col(url_col)) == F.col("_site_host"), "left")
+    return known.withColumn(out_col, _extract(F.col(html_col), F.col("_site_dull"))).select(*[c for c in pages.columns if c != out_col], out_col)
 
 
 def _extract(html: Column, dull: Column) -> Column:
