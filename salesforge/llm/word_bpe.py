@@ -131,7 +131,8 @@ def encode_text(vocabulary: str, text: str | Column) -> Column:
             bounds.append(bounds[-1][-1] + ends[1:])
         return pa.ListArray.from_arrays(pa.array(np.concatenate(bounds).astype(np.int32)), pa.array(np.concatenate([*parts, np.empty(0, np.int32)])))
 
-    return encode(text)
+    # Spark repeats a deterministic function for each use of its result.
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(vocabulary: str, ids: str | Column) -> Column:
