@@ -8,9 +8,10 @@ strings) decide what a word is.
 from __future__ import annotations
 
 import json
+import os
 import re
-from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,28 +20,24 @@ import regex
 from pyspark.sql import Column, functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-#: Words and parts of words that a task remembers; beyond that it starts new tables.
+#: Words that a task remembers; beyond that it starts a new table.
 TABLE_WORDS = 250_000
-TABLE_PARTS = 200_000
 #: Texts that are encoded or decoded at a time.
 SLICE_TEXTS = 100
 
-_SPACES = regex.compile(r"\s+")
-_SEPARATORS = re.compile("[\x1c-\x1f]")  # white space for str.split() only
-
-
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
+# Below U+0300 no characters combine, and normalizing a text only lowers its case.
+_COMBINING = re.compile("[^\x00-\u02ff]")
 
 
 class WordTable:
     """The token ids of distinct words, each encoded when it is first seen.
 
-    A word is what stands between white space.  Its parts, such as letters and the
-    comma after them, are encoded once each as well, since many words share them.
+    A word is what the vocabulary's pattern finds, such as a run of letters or a digit.
     """
 
     def __init__(self, vocabulary: str):
+        # Spark runs a task on each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         settings = json.loads(vocabulary)
         whole = Tokenizer.from_str(vocabulary)
         self.normalize = whole.normalizer.normalize_str
@@ -53,54 +50,44 @@ class WordTable:
         self.encoder.normalizer = normalizers.Sequence([])
         self.encoder.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.pieces = pa.array([whole.id_to_token(i) or "" for i in range(whole.get_vocab_size())], pa.large_string())
-        self._forget_words()
-        self._forget_parts()
-
-    def _forget_words(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids = np.empty(0, np.int32)
-        self.bounds = np.zeros(1, np.int64)
+        self._forget()
 
-    def _forget_parts(self) -> None:
-        self.part_ids: dict[str, bytes] = {text: _packed([i]) for text, i in self.special.items()}
+    def _forget(self) -> None:
+        """Start a new table, with the special strings as its first words."""
+        self.places = {text: place for place, text in enumerate(self.special)}
+        self.ids = np.array(list(self.special.values()), np.int32)
+        self.bounds = np.arange(len(self.special) + 1)
 
-    def _parts(self, word: str) -> list[str]:
-        """What the vocabulary's rules split a word into; special strings stay whole."""
-        if self.special_pattern is None or not self.special_pattern.search(word):
-            return self.pattern.findall(word.lower() if word.isascii() else self.normalize(word))
-        split = self.special_pattern.split(word)
-        return [p for i, text in enumerate(split) for p in ([text] if i % 2 else self.pattern.findall(self.normalize(text)))]
+    def _words(self, text: str) -> list[str]:
+        """What the vocabulary's rules split a text into; special strings stay whole."""
+        if self.special_pattern and self.special_pattern.search(text):
+            split = self.special_pattern.split(text)
+            return [w for i, part in enumerate(split) for w in ([part] if i % 2 else self._words(part))]
+        return self.pattern.findall(self.normalize(text) if _COMBINING.search(text) else text.lower())
 
     def _learn(self, words: list[str]) -> None:
         """Add words that the table lacks."""
-        if len(self.part_ids) > TABLE_PARTS:
-            self._forget_parts()
-        parts = [self._parts(word) for word in words]
-        new = [p for p in dict.fromkeys(p for ps in parts for p in ps) if p not in self.part_ids]
-        for start in range(0, len(new), 2000):
-            some = new[start : start + 2000]
-            self.part_ids.update((p, _packed(e.ids)) for p, e in zip(some, self.encoder.encode_batch_fast(some, add_special_tokens=False)))
-        ids = [b"".join([self.part_ids[p] for p in ps]) for ps in parts]
+        ids = [e.ids for e in self.encoder.encode_batch_fast(words, add_special_tokens=False)]
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
-        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.int32)])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(word) // 4 for word in ids], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, and each text's bounds in them."""
-        words = [_SPACES.split(text) if _SEPARATORS.search(text) else text.split() for text in texts]
+        words = [self._words(text) for text in texts]
         if len(self.places) > TABLE_WORDS:
-            self._forget_words()
-        distinct: dict[str, None] = {}
-        for row in words:
-            distinct.update(dict.fromkeys(row))
-        self._learn([word for word in distinct if word not in self.places])
+            self._forget()
+        new = list(set(chain.from_iterable(words)).difference(self.places))
+        for start in range(0, len(new), 5000):
+            self._learn(new[start : start + 5000])
 
         # Join back by position: each word's place in the table gives its run of ids.
-        place = np.concatenate([np.fromiter(map(self.places.__getitem__, row), np.int64, len(row)) for row in words])
+        ends = np.concatenate([[0], np.cumsum([len(row) for row in words], dtype=np.int64)])
+        place = np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), np.int64, ends[-1])
         lengths = self.bounds[place + 1] - self.bounds[place]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.bounds[place] - ends[:-1], lengths)]
-        return ids, ends[np.concatenate([[0], np.cumsum([len(row) for row in words], dtype=np.int64)])]
+        id_ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.arange(id_ends[-1]) + np.repeat(self.bounds[place] - id_ends[:-1], lengths)]
+        return ids, id_ends[ends]
 
 
 @lru_cache(maxsize=2)
