@@ -16,12 +16,25 @@ from salesforge.llm.contamination import contaminated_documents
 from salesforge.llm.near_duplicates import near_duplicate_groups
 from salesforge.llm.tables import read_table, size_batches, stored
 
+#: Score from which a text counts as written in the language found for it: one document in
+#: a thousand is below it, and so are random letters, program code and unknown scripts.
+LEAST_LANGUAGE_SCORE = 0.6
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of no language: null texts and texts without letters."""
+    """Drop documents of no known language.
+
+    These are null texts, texts without letters, and texts that resemble none of the
+    languages that ``docs`` names.  A weak resemblance is enough if it is to the
+    document's own language.  If no document names one, all texts with letters stay.
+    """
     size_batches(spark)
-    found = language.predict_language(language.fit_language_model(docs), docs["text"])
-    return docs.filter(found["lang"] != language.UNKNOWN)
+    model = language.fit_language_model(docs)
+    if not model.families:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language.predict_language(model, "text"))
+    known = (F.col("_found.score") >= LEAST_LANGUAGE_SCORE) | F.col("_found.lang").eqNullSafe(F.col("lang"))
+    return found.filter((F.col("_found.lang") != language.UNKNOWN) & known).select(*docs.columns)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,28 @@
+"""Stages of the corpus pipeline on small made-up documents."""
+
+from pyspark.sql import functions as F
+
+import corpus_pipeline
+
+DOCS = "doc_id long, text string, lang string, source string"
+ENGLISH = ["The cat sat on the mat and looked at the birds.", "There is nothing in the house that we would need.", "They went to the shore with their friends."]
+GERMAN = ["Die Katze sitzt auf der Matte und schaut den Vögeln zu.", "Im Haus ist nichts, was wir noch brauchen würden.", "Sie gingen mit ihren Freunden an das Ufer."]
+
+
+def kept_texts(spark, rows):
+    docs = spark.createDataFrame([(i, text, lang, "s") for i, (text, lang) in enumerate(rows)], DOCS)
+    found = corpus_pipeline.identify_language(spark, docs, "")
+    assert found.columns == docs.columns
+    return {r.text for r in found.collect()}
+
+
+def test_texts_stay_if_no_document_names_a_language(spark):
+    assert kept_texts(spark, [(text, None) for text in [*ENGLISH, *GERMAN, "12 !?", "", None]]) == {*ENGLISH, *GERMAN}
+
+
+def test_texts_of_no_known_language_go(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
+    noise = ["qzx vkj wqp zzxv kqj " * 10, "if (x) { return y[i]++; }" * 10, "12 !?", None]
+    odd = spark.createDataFrame([(-1 - i, text, None, "s") for i, text in enumerate(noise)], DOCS)
+    kept = {r.doc_id for r in corpus_pipeline.identify_language(spark, docs.unionByName(odd), "").select("doc_id").collect()}
+    assert kept == {r.doc_id for r in docs.filter(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
