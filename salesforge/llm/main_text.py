@@ -19,15 +19,20 @@ LEAST_PAGES = 5
 LEAST_ENTROPY = 0.5
 
 # Elements whose content is no text of the page.
-_UNREAD = {"script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "audio", "video", "textarea", "title"}
+_UNREAD = {"script", "style", "noscript", "template", "iframe", "object", "canvas", "audio", "video", "textarea", "title"}
+# Formulas and drawings: their elements part words, not blocks, and some are not shown.
+_DRAWN = {"math", "svg"}
+_NOT_SHOWN = {"annotation", "annotation-xml", "defs", "desc", "metadata"}
 # Elements that never hold main text, and words in names of classes and ids that say the same.
-_ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "figcaption"} | _UNREAD
+_ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"} | _UNREAD
 _ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer"
     " disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup"
     " promo promoted recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe"
     " subscription tags teaser toolbar topbar widget widgets".split()
 )
+# Names such as "has-sidebar" or "sidebar-layout" tell what an element holds, not what it is.
+_HOLDS = re.compile(r"(?<!\S)(?:(?:has|with|no|without)[-_]\S*|\S*layout\S*)", re.I)
 _MAIN = {"article", "main"}
 _MAIN_NAMES = set("article content entry main post story".split())
 # Elements inside a block of text; all others begin and end one.
@@ -48,12 +53,18 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+#: How far the markup puts text aside: not at all; as an article, or as a part with a
+#: main part's name, inside a wrapper whose name says menu, comments or the like; inside
+#: such a wrapper; inside an element that never holds main text.
+CLEAR, WRAPPED_ARTICLE, WRAPPED_PART, NAMED_ASIDE, ASIDE = range(5)
+
+
 class Block:
     """A block of text: its branch of the page, and what the markup says of it."""
 
     __slots__ = ("branch", "aside", "main", "text")
 
-    def __init__(self, branch: str, aside: bool, main: bool, text: str):
+    def __init__(self, branch: str, aside: int, main: bool, text: str):
         self.branch, self.aside, self.main, self.text = branch, aside, main, text
 
 
@@ -64,7 +75,7 @@ def page_blocks(html: str) -> list[Block]:
     names; paragraphs, lists and other parts of running text are no branches.
     """
     found: list[Block] = []
-    stack = [("", "", False, False)]  # tag, branch, aside, main
+    stack = [("", "", CLEAR, False)]  # tag, branch, aside, main
     text: list[str] = []
 
     def end_block() -> None:
@@ -73,7 +84,7 @@ def page_blocks(html: str) -> list[Block]:
         if words:
             found.append(Block(*stack[-1][1:], words))
 
-    at, end = 0, len(html)
+    at, end, drawn_end = 0, len(html), 0
     while at < end:
         token = _TOKEN.match(html, at)
         at = token.end()
@@ -84,12 +95,16 @@ def page_blocks(html: str) -> list[Block]:
         if tag is None:
             continue
         tag = tag.lower()
-        if tag in _UNREAD and not closing:
+        drawn = at <= drawn_end
+        if (tag in _UNREAD or (drawn and tag in _NOT_SHOWN)) and not closing:
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-            at = close.end() if close and not attributes.endswith("/") else at if attributes.endswith("/") else end
+            at = close.end() if close and not attributes.endswith("/") else at if attributes.endswith("/") or tag in _NOT_SHOWN else end
             continue
-        if tag in _INLINE:
-            if tag == "br":
+        if tag in _DRAWN and not closing and not drawn:
+            close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
+            drawn, drawn_end = True, close.end() if close and not attributes.endswith("/") else at
+        if drawn or tag in _INLINE or tag in _DRAWN:
+            if drawn or tag == "br":
                 text.append(" ")
             continue
         end_block()
@@ -103,9 +118,12 @@ def page_blocks(html: str) -> list[Block]:
         if tag not in _VOID:
             _, branch, aside, main = stack[-1]
             if tag not in _TEXT_BLOCKS or attributes:
-                names = {w.lower() for groups in _NAMES.findall(attributes) for w in _WORD.findall("".join(groups))} if attributes else set()
-                if tag not in ("html", "body", *_MAIN):
-                    aside = aside or tag in _ASIDE or (tag == "header" and not main) or not names.isdisjoint(_ASIDE_NAMES)
+                values = ["".join(groups) for groups in _NAMES.findall(attributes)] if attributes else []
+                names = {w.lower() for value in values for w in _WORD.findall(value)}
+                own = {w.lower() for value in values for w in _WORD.findall(_HOLDS.sub("", value))}
+                if tag not in ("html", "body"):
+                    in_article = aside != CLEAR and any(entry[0] == "article" for entry in stack)
+                    aside = _put_aside(tag, own, aside, main, in_article)
                 main = main or tag in _MAIN or (tag not in ("html", "body") and not names.isdisjoint(_MAIN_NAMES))
                 if tag not in _TEXT_BLOCKS or names:
                     branch = f"{branch}/{'.'.join([tag, *sorted(names)])}"
@@ -114,11 +132,35 @@ def page_blocks(html: str) -> list[Block]:
     return found
 
 
+def _put_aside(tag: str, names: set[str], aside: int, main: bool, in_article: bool) -> int:
+    """How far an element is put aside, from its own tag and names and its parent's state."""
+    if aside == ASIDE or (tag in _ASIDE and tag != "form") or (tag == "header" and not main):
+        return ASIDE
+    told = not names.isdisjoint(_ASIDE_NAMES)
+    if aside in (WRAPPED_PART, NAMED_ASIDE) and not in_article:
+        if tag in _MAIN and (not told or not names.isdisjoint(_MAIN_NAMES)):
+            return WRAPPED_ARTICLE
+        if not told and not names.isdisjoint(_MAIN_NAMES):
+            return WRAPPED_PART
+    return NAMED_ASIDE if tag == "form" or (told and tag not in _MAIN) else aside
+
+
+def kept_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks that the markup leaves as main text: the article or main part, if it names one.
+
+    Where it does not, an article in a wrapper named like a sidebar counts as well, and
+    where nothing else is left, so does a part of such a wrapper named like a main part.
+    """
+    return (
+        [b for b in blocks if b.aside == CLEAR and b.main]
+        or [b for b in blocks if b.aside <= WRAPPED_ARTICLE]
+        or [b for b in blocks if b.aside == WRAPPED_PART]
+    )
+
+
 def main_text(html: str, dull: frozenset[str] = frozenset()) -> str:
     """The main text of a page without the ``dull`` branches of its site."""
-    blocks = [b for b in page_blocks(html) if not b.aside]
-    blocks = [b for b in blocks if b.main] or blocks
-    return "\n\n".join(b.text for b in blocks if b.branch not in dull)
+    return "\n\n".join(b.text for b in kept_blocks(page_blocks(html)) if b.branch not in dull)
 
 
 def dull_branches(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -146,7 +188,7 @@ def _tree_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             texts: dict[str, list[str]] = {}
-            blocks = [b for b in page_blocks(html) if not b.aside]
+            blocks = [b for b in page_blocks(html) if b.aside == CLEAR]
             for block in blocks:
                 if not block.main:
                     texts.setdefault(block.branch, []).append(block.text)
@@ -166,7 +208,8 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     What the markup names as menu, header, footer, sidebar, notice, advert, form or
     comments goes, with scripts and styles.  If a page names its article or main
-    part, only that is kept.  Of the rest, branches go that the site repeats (see
+    part, only that is kept, also if a wrapper around it has such a name (see
+    ``kept_blocks``).  Of the rest, branches go that the site repeats (see
     ``dull_branches``).  Blocks are joined by an empty line, with white space inside
     them as one space.  A null or empty page has an empty text.
     """

@@ -72,6 +72,15 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="post
         ('<article><h1>A &amp; B</h1><p>one<br>two <b>th</b>ree<p>four&nbsp; \n five<div class="comments"><p>first!</div></article>', "A & B\n\none two three\n\nfour five"),
         ('<div class="content"><p>x < y</p><script>var a="</p>";</script><ul><li>i<li>j</ul></div><div>Teaser</div>', "x < y\n\ni\n\nj"),
         ("<div><p>only</p></div>", "only"),
+        ('<div class="layout has-sidebar"><article><p>story</article><div class="sidebar">More</div></div><div>Teaser</div>', "story"),
+        ('<div class="page with-comments"><div class="content">story</div><div class="comments"><article>first!</article></div></div>', "story"),
+        ('<div class="sidebar right"><article><p>story<div class="comments"><article>first!</article></div></article></div>', "story"),
+        ('<form id="search"><main>story</main></form>', "story"),
+        ('<div class="widget-area"><div class="content">story</div></div>', "story"),
+        ('<article>story</article><div class="related"><article>card</article></div>', "story"),
+        ("<article><figure><img src=a><figcaption>A cat</figcaption></figure><p>so</article>", "A cat\n\nso"),
+        ("<article><p>As <math><mi>a</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>a=\\frac12</annotation></math> holds</article>", "As a = 1 2 holds"),
+        ("<article><p>See <svg><title>Icon</title><g><path d='M0'/><text>x + y</text></g></svg> here<p>end</article>", "See x + y here\n\nend"),
         ("<article><p>cut off <a href='", "cut off"),
         ("", ""),
     ],
