@@ -168,12 +168,13 @@ def dull_branches(pages: DataFrame, url_col: str = "url", html_col: str = "html"
 
     The pages of a host are merged into one style tree.  A branch's importance is
     how evenly its pages differ in content: the entropy of the content, over that of
-    as many pages without repeats.  Branches whose markup already tells their use
-    (an article, a menu) are not judged, nor is a branch that holds all the text of
-    most of its pages, so that a site of copied pages keeps them.
+    as many pages without repeats.  Branches inside an article are judged like others;
+    those that the markup puts aside, such as a menu, need no judging.  So that a site
+    of copied pages keeps them, pages with the same main text count once, and a branch
+    that holds all the main text of most of its pages is not judged.
     """
     read = pages.select(url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).filter("html is not null")
-    nodes = read.mapInArrow(_tree_nodes, "host string, branch string, content long, alone int")
+    nodes = read.mapInArrow(_tree_nodes, "host string, page long, branch string, content long, alone int").distinct()
     contents = nodes.groupBy("host", "branch", "content").agg(F.count("*").alias("n"), F.sum("alone").alias("alone"))
     total = F.sum("n")
     entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
@@ -183,20 +184,19 @@ def dull_branches(pages: DataFrame, url_col: str = "url", html_col: str = "html"
 
 
 def _tree_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per page and branch of unknown use, with a hash of its content."""
+    """A row per page and branch that may hold main text, with hashes of the page's main text and the branch's content."""
     for batch in batches:
         rows = []
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             texts: dict[str, list[str]] = {}
-            blocks = [b for b in page_blocks(html) if b.aside == CLEAR]
+            blocks = kept_blocks(page_blocks(html))
             for block in blocks:
-                if not block.main:
-                    texts.setdefault(block.branch, []).append(block.text)
-            alone = len({b.branch for b in blocks}) == 1
-            rows += [(host, branch, _text_hash("\n".join(parts)), int(alone)) for branch, parts in texts.items()]
+                texts.setdefault(block.branch, []).append(block.text)
+            page = _text_hash("\n".join(b.text for b in blocks))
+            rows += [(host, page, branch, _text_hash("\n".join(parts)), int(len(texts) == 1)) for branch, parts in texts.items()]
         if rows:
-            kinds = (pa.string(), pa.string(), pa.int64(), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["host", "branch", "content", "alone"])
+            kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["host", "page", "branch", "content", "alone"])
 
 
 def _text_hash(text: str) -> int:
@@ -209,7 +209,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     What the markup names as menu, header, footer, sidebar, notice, advert, form or
     comments goes, with scripts and styles.  If a page names its article or main
     part, only that is kept, also if a wrapper around it has such a name (see
-    ``kept_blocks``).  Of the rest, branches go that the site repeats (see
+    ``kept_blocks``).  Of what is left, branches go that the site repeats (see
     ``dull_branches``).  Blocks are joined by an empty line, with white space inside
     them as one space.  A null or empty page has an empty text.
     """

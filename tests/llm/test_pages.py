@@ -96,3 +96,12 @@ def test_repeated_branches_go(spark):
     got = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
     assert got == {i: f"Story {i}" for i in range(8)} | {20: "", 21: "", 22: "Hello again"}
     assert main_text.extract_main_text(pages.limit(0)).columns == [*pages.columns, "text"]
+
+
+def test_repeated_boxes_inside_articles_go(spark):
+    article = "<article><h1>%s</h1><p>Told by %s</p><div class='k7'>Read us daily</div></article>"
+    rows = [(i, f"http://a.b/{i}", article % (f"Story {i}", i)) for i in range(8)]
+    rows += [(20 + i, f"http://copies.b/{i}", article % ("Same", "all")) for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert got == {i: f"Story {i}\n\nTold by {i}" for i in range(8)} | {20 + i: "Same\n\nTold by all\n\nRead us daily" for i in range(8)}
