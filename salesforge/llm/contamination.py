@@ -15,6 +15,9 @@ from salesforge.llm.tables import stored
 TABLE_BITS = 24
 #: Slots of a signature for each shingle that a text of its size class can have.
 SLOTS_PER_SHINGLE = 8
+#: Items of up to so many shingles are looked up by each of them: one or two slots of
+#: a signature can all be taken by smaller hashes.
+SHORT_ITEM = 8
 #: Size classes are powers of two, up to texts of two to this power shingles.
 LARGEST_CLASS = 32
 
@@ -32,7 +35,8 @@ def contaminated_documents(
     are partitioned by size, and each size class has signatures with as many
     slots as suit it: the hash range is cut into slots, and a signature is the
     smallest shingle hash in each.  An item's signature is made for every class.
-    Documents that agree with an item in enough slots are then compared exactly.
+    Documents that agree with an item in enough slots are then compared exactly, and so
+    are all that hold any shingle of an item of up to ``SHORT_ITEM`` shingles.
     Each document is read once; what is kept of it are the shingles that may be
     in an item.
 
@@ -51,10 +55,13 @@ def contaminated_documents(
     )
     found = stored(scanned, "item_traces")
 
-    pairs = _candidates(found, shingles, percent)
     sizes = shingles.groupBy("item_id").agg(F.count("*").alias("item_shingles"))
-    held = found.select("doc_id", F.explode("held").alias("shingle")).distinct()
-    shared = pairs.join(held, "doc_id").join(shingles, ["item_id", "shingle"]).groupBy("doc_id", "item_id").agg(F.count("*").alias("shared_shingles"))
+    short = sizes.filter(F.col("item_shingles") <= SHORT_ITEM).select("item_id")
+    held = found.select("doc_id", F.explode("held").alias("shingle"))
+    in_short = held.join(shingles.join(short, "item_id"), "shingle").select("doc_id", "item_id", "shingle").distinct()
+    pairs = _candidates(found, shingles.join(short, "item_id", "left_anti"), percent)
+    in_long = pairs.join(held.distinct(), "doc_id").join(shingles, ["item_id", "shingle"]).select("doc_id", "item_id", "shingle")
+    shared = in_short.unionByName(in_long).groupBy("doc_id", "item_id").agg(F.count("*").alias("shared_shingles"))
     return (
         shared.join(sizes, "item_id")
         .filter(F.col("shared_shingles") * 100 >= F.col("item_shingles") * percent)

@@ -106,6 +106,14 @@ def test_contamination(spark):
     assert contaminated_documents(docs_of(spark, []), benchmark).count() == 0
 
 
+def test_short_items_are_found_in_long_texts(spark):
+    rnd = random.Random(8)
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n + 4))) for n in (1, 2, 3, 8, 9)]
+    docs = [(i, " ".join([*(f"{rnd.random()}" for _ in range(50 + i % 14)), items[i % 5][1], "end"])) for i in range(2000)]
+    got = contaminated_documents(docs_of(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in got) == [(i, items[i % 5][0], 1.0) for i in range(2000)]
+
+
 def test_word_bpe_equals_the_library(spark):
     vocabulary = word_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     library = Tokenizer.from_str(vocabulary)
