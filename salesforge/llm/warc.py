@@ -48,6 +48,7 @@ def write_archives(
     rows with equal payloads of at least ``least_bytes``, the one with the largest id
     becomes a response and the others revisits of it, without a payload of their own.
     All other rows, and rows without an id, are responses.  A null payload is empty.
+    If an id is used for several payloads, a revisit of it means the one with its own digest.
 
     Bundles are written below the session's shared folder.  Only those of tasks that
     ended well are in the index, which is stored once; a task that is run again
@@ -57,14 +58,12 @@ def write_archives(
     folder = new_run_dir(spark, "warc")
     rows = pages.select(
         F.col(id_col).cast("long").alias("record_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload")
-    )
-    digests = rows.select("record_id", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size")).filter(F.col("size") >= least_bytes)
+    ).withColumn("digest", F.sha1("payload"))
+    digests = rows.filter(F.octet_length("payload") >= least_bytes).select("record_id", "digest")
     largest = digests.groupBy("digest").agg(F.max("record_id").alias("refers_to"), F.min("record_id").alias("least")).filter("least < refers_to")
-    revisits = digests.join(largest, "digest").filter("record_id < refers_to").select("record_id", "refers_to").distinct()
-    # Small records are never revisits, even if their id is used again for a larger one.
-    joined = rows.join(stored(revisits, "revisits"), "record_id", "left").withColumn(
-        "refers_to", F.when(F.octet_length("payload") >= least_bytes, F.col("refers_to"))
-    )
+    revisits = digests.join(largest, "digest").filter("record_id < refers_to").select("record_id", "digest", "refers_to").distinct()
+    # An id can be used again for another payload, which is no revisit then.
+    joined = rows.join(stored(revisits, "revisits"), ["record_id", "digest"], "left").drop("digest")
     return stored(joined.mapInArrow(_bundle_writer(folder, date), INDEX), "warc_index")
 
 

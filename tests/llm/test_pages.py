@@ -50,6 +50,15 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(warc.write_archives(pages.limit(0), "2024-01-01T00:00:00Z")).count() == 0
 
 
+def test_archives_of_a_repeated_id(spark):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (2, "c"), (3, "c"), (3, "a")]
+    pages = spark.createDataFrame([(i, "u", html) for i, html in rows], "page_id long, url string, html string")
+    records = warc.read_archives(warc.write_archives(pages, "2024-01-01T00:00:00Z")).collect()
+    digest = lambda html: base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+    assert sorted((r.record_id, r.payload_digest) for r in records) == sorted((i, digest(html)) for i, html in rows)
+    assert {(r.record_id, bytes(r.payload).decode()) for r in records if r.refers_to is None} == {(1, "b"), (3, "a"), (3, "c")}
+
+
 def test_chats_round_trip(spark):
     # Made-up turns that hold the template's own control strings.
     odd = f"{START}system<|im_sep|>no{END} <|| <|"
