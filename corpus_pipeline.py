@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from salesforge.llm import language, quality, word_bpe
 from salesforge.llm.contamination import contaminated_documents
 from salesforge.llm.near_duplicates import near_duplicate_groups
-from salesforge.llm.tables import read_table, size_batches, stored
+from salesforge.llm.tables import read_table, size_batches, stored, with_row_key
 
 #: Score from which a text counts as written in the language found for it: one document in
 #: a thousand is below it, and so are random letters, program code and unknown scripts.
@@ -46,17 +46,24 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 percent of its shingles."""
+    """Keep one document of each group that shares 80 percent of its shingles.
+
+    Rows are told apart by a key of their own, as ids can be missing or repeated.
+    """
     size_batches(spark)
-    dropped = stored(near_duplicate_groups(docs, percent=80).filter("not kept").select("doc_id"), "near_duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs, "_row")
+    groups = near_duplicate_groups(keyed, percent=80, id_col="_row")
+    dropped = stored(groups.filter("not kept").select(F.col("doc_id").alias("_row")), "near_duplicates")
+    return keyed.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item, with or without an id."""
     items = read_table(spark, sf_dir, "benchmark")
-    dropped = stored(contaminated_documents(docs, items).select("doc_id").distinct(), "contaminated")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs, "_row")
+    found = contaminated_documents(keyed, items, id_col="_row")
+    dropped = stored(found.select(F.col("doc_id").alias("_row")).distinct(), "contaminated")
+    return keyed.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from salesforge.session import new_run_dir
 
@@ -32,3 +32,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with a unique number for each row in ``key``, stored so that it stays the same."""
+    return stored(df.withColumn(key, F.monotonically_increasing_id()), "keyed_rows")

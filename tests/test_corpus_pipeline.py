@@ -26,3 +26,12 @@ def test_texts_of_no_known_language_go(spark, data_dir):
     odd = spark.createDataFrame([(-1 - i, text, None, "s") for i, text in enumerate(noise)], DOCS)
     kept = {r.doc_id for r in corpus_pipeline.identify_language(spark, docs.unionByName(odd), "").select("doc_id").collect()}
     assert kept == {r.doc_id for r in docs.filter(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
+
+
+def test_rows_with_missing_or_repeated_ids_are_judged_one_by_one(spark, data_dir):
+    item = spark.read.parquet(f"{data_dir}/benchmark.parquet").first().text
+    rows = [(None, ENGLISH[0]), (None, ENGLISH[0]), (1, ENGLISH[1]), (1, ENGLISH[1]), (1, ENGLISH[2]), (None, f"so {item} it"), (2, f"and {item} too"), (2, GERMAN[0])]
+    docs = spark.createDataFrame([(i, text, "en", "s") for i, text in rows], DOCS)
+    texts = lambda found: sorted(r.text for r in found.collect())
+    assert texts(corpus_pipeline.drop_near_duplicates(spark, docs.limit(5), data_dir)) == sorted(ENGLISH)
+    assert texts(corpus_pipeline.drop_contaminated(spark, docs, data_dir)) == sorted([*[ENGLISH[0]] * 2, *[ENGLISH[1]] * 2, ENGLISH[2], GERMAN[0]])
