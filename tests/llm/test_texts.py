@@ -159,8 +159,9 @@ def test_small_sites_stay_near_their_parent(spark):
 
 
 def winnowed(text):
-    """Grams that windows select, as token positions: leftmost scan, rightmost of equals."""
-    tokens = re.findall(r"\S{1,8}", (text or "").lower())
+    """Tokens and grams of a text: words, or characters of runs that are too long for one."""
+    runs = (text or "").lower().split()
+    tokens = [t for run in runs for t in ([run] if len(run) <= fingerprints.LONGEST_WORD else run)]
     grams = [tuple(tokens[i : i + fingerprints.GRAM]) for i in range(max(1, len(tokens) - fingerprints.GRAM + 1))] if tokens else []
     return tokens, grams
 
@@ -188,3 +189,11 @@ def test_shared_runs_share_fingerprints(spark):
     found = [set(r.h) for r in rows.select(fingerprints.hashes(fingerprints.winnow(F.col("text"))).alias("h")).collect()]
     assert found[0] & found[1] & found[2]
     assert Counter(len(f) > 0 for f in found)[True] == 3
+
+
+@pytest.mark.parametrize("shared", ["敏捷的棕色狐狸跳过懒狗", "すばやい茶色の狐が跳ぶ", "สุนัขจิ้งจอกกระโดด", "0a1b2c3d4e5f"])
+def test_shared_passages_without_spaces_share_fingerprints(spark, shared):
+    before = [chr(ord(shared[0]) + 1 + i) * (40 + i) for i in range(8)]  # another character and offset in each text
+    rows = docs_of(spark, [(i, text + shared) for i, text in enumerate(before)])
+    found = [set(r.h) for r in rows.select(fingerprints.hashes(fingerprints.winnow(F.col("text"))).alias("h")).collect()]
+    assert set.intersection(*found)
