@@ -6,7 +6,7 @@ The steps run in a fixed order and the order changes results:
 2. fill missing numbers (NULL or NaN) with the column mean of the remaining
    rows, duplicates and out-of-range values included; integer means are
    truncated toward zero;
-3. fill missing category and segment with the sentinel ``Desconocido``;
+3. fill missing date, category and segment text with the sentinel ``Desconocido``;
 4. keep one copy of rows equal in every column;
 5. upper-case and space-trim category and segment;
 6. parse ``dd-MM-yyyy`` dates, invalid text becoming NULL;
@@ -28,6 +28,7 @@ from salesforge.functions.expressions import clamp, is_missing, normalize_text,
 from salesforge.schema import (
     DATE,
     DATE_FORMAT,
+    FILLED_COLUMNS,
     NUMERIC_COLUMNS,
     RANGE_RULES,
     TEXT_COLUMNS,
@@ -88,8 +89,12 @@ def impute_mean(df: DataFrame, cols=NUMERIC_COLUMNS) -> DataFrame:
     return joined.select(*out)
 
 
-def fill_unknown(df: DataFrame, cols=TEXT_COLUMNS, value: str = UNKNOWN) -> DataFrame:
-    """Step 3: NULL text in ``cols`` becomes the sentinel."""
+def fill_unknown(df: DataFrame, cols=FILLED_COLUMNS, value: str = UNKNOWN) -> DataFrame:
+    """Step 3: NULL text in ``cols`` becomes the sentinel.
+
+    A missing date becomes text like any other, so rows that differ only in a
+    NULL and a ``Desconocido`` date are repeats.  Columns of other types stay.
+    """
     cols = _present(df, cols)
     return df.na.fill(value, subset=cols) if cols else df
 

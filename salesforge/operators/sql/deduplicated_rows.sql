@@ -9,7 +9,7 @@ WITH non_empty AS (
          avg(Units_Sold) AS mu
   FROM non_empty
 ), filled AS (
-  SELECT Date,
+  SELECT coalesce(Date, 'Desconocido') AS Date,
          coalesce(Product_Category, 'Desconocido') AS Product_Category,
          CASE WHEN Price IS NULL OR isnan(Price) THEN coalesce(mp, 0) ELSE Price END AS Price,
          CASE WHEN Discount IS NULL OR isnan(Discount) THEN coalesce(md, 0) ELSE Discount END AS Discount,

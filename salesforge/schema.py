@@ -39,8 +39,10 @@ SILVER_SCHEMA = T.StructType(
 # Numeric columns whose missing values cleaning fills with the column mean.
 NUMERIC_COLUMNS = [PRICE, DISCOUNT, SPEND, UNITS]
 DOUBLE_COLUMNS = [PRICE, DISCOUNT, SPEND]
-# Text columns that cleaning fills with the sentinel and normalises.
+# Text columns that cleaning normalises.
 TEXT_COLUMNS = [CATEGORY, SEGMENT]
+# Columns whose missing text cleaning fills with the sentinel; the date is still text then.
+FILLED_COLUMNS = [DATE, *TEXT_COLUMNS]
 
 # Value written into missing text fields ("unknown").
 UNKNOWN = "Desconocido"

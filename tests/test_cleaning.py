@@ -4,6 +4,7 @@ import math
 from pyspark.sql import functions as F
 
 from salesforge.operators import cleaning, kpis, quality, seasonality
+from salesforge.plans import layers
 from salesforge.schema import RAW_SCHEMA
 from tests.fixtures import tiny
 
@@ -162,3 +163,17 @@ def test_rows_in_law_and_dedup_equality(spark):
     assert cleaning.drop_duplicate_rows(df).count() == 2
     audit = quality.cleaning_audit(df).collect()[0]
     assert audit.rows_in == audit.empty_rows + audit.duplicate_rows + audit.rows_out
+
+
+def test_a_missing_date_equals_an_unknown_one(spark, scratch_dir):
+    """Rows that differ only in a NULL and a ``Desconocido`` date are repeats."""
+    rest = ("Toys", 10.0, 5.0, "Regular", 100.0, 2)
+    raw = spark.createDataFrame([(None, *rest), ("Desconocido", *rest), ("05-01-2023", *rest)], RAW_SCHEMA)
+    want = [(None, "TOYS", 10.0, 5.0, "REGULAR", 100.0, 2), (D(2023, 1, 5), "TOYS", 10.0, 5.0, "REGULAR", 100.0, 2)]
+    by_date = lambda df: sorted(rows(df), key=lambda r: r[0] or D.min)
+    assert by_date(cleaning.clean_sales(raw)) == want
+    assert rows(quality.cleaning_audit(raw)) == [(3, 0, 1, 2, 1, 7, 66.67)]
+    raw.write.parquet(f"{scratch_dir}/bronze")
+    stored = layers.build_silver(spark, f"{scratch_dir}/bronze", f"{scratch_dir}/silver")
+    assert by_date(stored.output) == want
+    assert rows(stored.reports["null_counts"])[0] == ("Date", 1)
