@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from salesforge.llm import contamination, language, main_text, near_duplicates, quality, url_rules, warc, word_bpe
+from salesforge.llm import centroid_clusters, compression_rules, contamination, language, main_text, near_duplicates, quality, url_rules, warc, word_bpe
 from salesforge.llm.tables import read_table
 
 #: Hosts and paths that a crawl blocks or allows.
@@ -79,3 +79,14 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     texts = main_text.extract_main_text(pages)
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every 64-component vector around 16 centroids after three rounds."""
+    return centroid_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_text_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition and compression measures of every document, and whether it passes the rules."""
+    judged = compression_rules.with_text_rules(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", *compression_rules.MEASURES, "base_failed", "kept", "ratio")

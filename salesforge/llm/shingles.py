@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 #: Bytes of text that are hashed at a time; one longer text is a slice of its own.
 SLICE_BYTES = 1 << 18
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -31,7 +31,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_STEP))
+#: A code for each byte value, and one that takes ``A-Z`` for lower case.
+EXACT_BYTES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_STEP))
+_BYTE = EXACT_BYTES.copy()
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 
 
@@ -64,24 +66,30 @@ def row_slices(bounds: np.ndarray, most_rows: int | None = None) -> Iterator[tup
         row = end
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word, and each row's bounds in that array.
+def run_hashes(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray, codes: np.ndarray = _BYTE) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each run of bytes between ``breaks`` and row ends, and where the runs start.
 
-    ``bounds`` start at 0; ``space`` tells for each byte value if it parts words.
+    ``bounds`` start at 0; ``breaks`` tells for each byte value if it parts runs.
     """
-    solid = ~space[data]
+    solid = ~breaks[data]
     starts = solid.copy()
     starts[1:] &= ~solid[:-1]
     first = bounds[:-1][bounds[:-1] < bounds[1:]]
     starts[first] = solid[first]
     at = np.flatnonzero(starts)
     if not len(at):
-        return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
+        return np.empty(0, np.uint64), at
     size = 1 << max(18, int(len(data) - 1).bit_length())
     power, inverse = _powers(size)
-    codes = np.where(space, np.uint64(0), _BYTE)
+    codes = np.where(breaks, np.uint64(0), codes)
     sums = np.add.reduceat(codes[data] * power[: len(data)], at)
-    return mix(sums * inverse[at]), np.searchsorted(at, bounds)
+    return mix(sums * inverse[at]), at
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per word, and each row's bounds in that array."""
+    hashes, at = run_hashes(data, bounds, space)
+    return hashes, np.searchsorted(at, bounds)
 
 
 def shingle_hashes(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
