@@ -37,8 +37,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return found.filter((F.col("_found.lang") != language.UNKNOWN) & known).select(*docs.columns)
 
 
+def _free_name(docs: DataFrame) -> str:
+    """A name for a row key that no column of ``docs`` has."""
+    return "_" * max(map(len, docs.columns)) + "_row"
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely junk or toxic than not."""
+    """Drop documents that are more likely junk or toxic than not.
+
+    Null and empty texts are judged by their style, which is that of no text, and by
+    their site and section.  Documents without a site or section share one.
+    """
     model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     shares = quality.site_posteriors(docs, model, "source", "lang")
     scored = quality.with_quality(docs, model, shares, "source", "lang", out_col="_quality_score")
@@ -51,26 +60,32 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by a key of their own, as ids can be missing or repeated.
     """
     size_batches(spark)
-    keyed = with_row_key(docs, "_row")
-    groups = near_duplicate_groups(keyed, percent=80, id_col="_row")
-    dropped = stored(groups.filter("not kept").select(F.col("doc_id").alias("_row")), "near_duplicates")
-    return keyed.join(dropped, "_row", "left_anti").select(*docs.columns)
+    key = _free_name(docs)
+    keyed = with_row_key(docs, key)
+    groups = near_duplicate_groups(keyed, percent=80, id_col=key)
+    dropped = stored(groups.filter("not kept").select(F.col("doc_id").alias(key)), "near_duplicates")
+    return keyed.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, with or without an id."""
     items = read_table(spark, sf_dir, "benchmark")
-    keyed = with_row_key(docs, "_row")
-    found = contaminated_documents(keyed, items, id_col="_row")
-    dropped = stored(found.select(F.col("doc_id").alias("_row")).distinct(), "contaminated")
-    return keyed.join(dropped, "_row", "left_anti").select(*docs.columns)
+    key = _free_name(docs)
+    keyed = with_row_key(docs, key)
+    found = contaminated_documents(keyed, items, id_col=key)
+    dropped = stored(found.select(F.col("doc_id").alias(key)).distinct(), "contaminated")
+    return keyed.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the text that they decode to."""
+    """Token ids of each document, and the text that they decode to.
+
+    A null or blank text has no ids and decodes to an empty text.
+    """
     size_batches(spark)
     vocabulary = word_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = docs.select("doc_id", "lang", "source", word_bpe.encode_text(vocabulary, docs["text"]).alias("ids"))
+    table = word_bpe.distinct_words(docs, vocabulary)
+    encoded = docs.select("doc_id", "lang", "source", word_bpe.encode_text(vocabulary, "text", table).alias("ids"))
     return encoded.withColumn("n_tokens", F.size("ids")).withColumn("decoded", word_bpe.decode_ids(vocabulary, "ids"))
 
 

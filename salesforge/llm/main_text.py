@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_hexdigest, xxh64_intdigest
 
 from salesforge.llm.tables import stored
 from salesforge.llm.url_rules import url_host
@@ -23,7 +24,7 @@ _UNREAD = {"script", "style", "noscript", "template", "iframe", "object", "canva
 # Formulas and drawings: their elements part words, not blocks, and some are not shown.
 _DRAWN = {"math", "svg"}
 _NOT_SHOWN = {"annotation", "annotation-xml", "defs", "desc", "metadata"}
-# Elements that never hold main text, and words in names of classes and ids that say the same.
+# Elements that never hold main text, and names of classes, ids and roles that say the same.
 _ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"} | _UNREAD
 _ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer"
@@ -31,6 +32,14 @@ _ASIDE_NAMES = set(
     " promo promoted recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe"
     " subscription tags teaser toolbar topbar widget widgets".split()
 )
+# Words that add nothing about content: "related-posts" and "site-footer" say the same as
+# "related" and "footer", but "share-price" and "notice-period" name a subject.
+_PLAIN_WORDS = set(
+    "area bar block box btn button buttons container content entries entry global group icon icons inner item items left link links list main"
+    " outer page panel policy post posts right row section site slot stories text thread top bottom unit user users web wrap wrapper".split()
+)
+# Running text is never judged by its id, which is often made from its first words.
+_JUDGED_BY_CLASS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 # Names such as "has-sidebar" or "sidebar-layout" tell what an element holds, not what it is.
 _HOLDS = re.compile(r"(?<!\S)(?:(?:has|with|no|without)[-_]\S*|\S*layout\S*)", re.I)
 _MAIN = {"article", "main"}
@@ -49,7 +58,7 @@ _TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl",
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|</?[a-zA-Z][^>]*(?:>|\Z)|([^<]+|<)", re.S
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -72,17 +81,18 @@ def page_blocks(html: str) -> list[Block]:
     """The blocks of text of a page in order.
 
     A branch is the path of elements down to the block's container, each with its
-    names; paragraphs, lists and other parts of running text are no branches.
+    names, as a hash; paragraphs, lists and other parts of running text are no branches.
     """
     found: list[Block] = []
-    stack = [("", "", CLEAR, False)]  # tag, branch, aside, main
+    stack = [("", "", CLEAR, False, False)]  # tag, branch, aside, main, inside an article
+    opened: Counter[str] = Counter()  # tags in the stack
     text: list[str] = []
 
     def end_block() -> None:
         words = " ".join(unescape("".join(text)).split())
         text.clear()
         if words:
-            found.append(Block(*stack[-1][1:], words))
+            found.append(Block(*stack[-1][1:4], words))
 
     at, end, drawn_end = 0, len(html), 0
     while at < end:
@@ -109,34 +119,38 @@ def page_blocks(html: str) -> list[Block]:
             continue
         end_block()
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            while opened[tag]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == tag:
+                    break
             continue
         if stack[-1][0] == "p" or stack[-1][0] in _ENDS.get(tag, ()):
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
         if tag not in _VOID:
-            _, branch, aside, main = stack[-1]
+            _, branch, aside, main, in_article = stack[-1]
             if tag not in _TEXT_BLOCKS or attributes:
-                values = ["".join(groups) for groups in _NAMES.findall(attributes)] if attributes else []
-                names = {w.lower() for value in values for w in _WORD.findall(value)}
-                own = {w.lower() for value in values for w in _WORD.findall(_HOLDS.sub("", value))}
+                values = {name.lower(): "".join(value) for name, *value in reversed(_NAMES.findall(attributes))} if attributes else {}
+                names = {w.lower() for value in values.values() for w in _WORD.findall(value)}
+                judged = [value for name, value in values.items() if name == "class" or tag not in _JUDGED_BY_CLASS]
+                own = [{w.lower() for w in _WORD.findall(name)} for value in judged for name in _HOLDS.sub("", value).split()]
                 if tag not in ("html", "body"):
-                    in_article = aside != CLEAR and any(entry[0] == "article" for entry in stack)
                     aside = _put_aside(tag, own, aside, main, in_article)
                 main = main or tag in _MAIN or (tag not in ("html", "body") and not names.isdisjoint(_MAIN_NAMES))
                 if tag not in _TEXT_BLOCKS or names:
-                    branch = f"{branch}/{'.'.join([tag, *sorted(names)])}"
-            stack.append((tag, branch, aside, main))
+                    branch = xxh64_hexdigest(f"{branch}/{'.'.join([tag, *sorted(names)])}")
+            stack.append((tag, branch, aside, main, in_article or tag == "article"))
+            opened[tag] += 1
     end_block()
     return found
 
 
-def _put_aside(tag: str, names: set[str], aside: int, main: bool, in_article: bool) -> int:
-    """How far an element is put aside, from its own tag and names and its parent's state."""
+def _put_aside(tag: str, own: list[set[str]], aside: int, main: bool, in_article: bool) -> int:
+    """How far an element is put aside, from its tag, the words of its names and its parent's state."""
     if aside == ASIDE or (tag in _ASIDE and tag != "form") or (tag == "header" and not main):
         return ASIDE
-    told = not names.isdisjoint(_ASIDE_NAMES)
+    told = any(words & _ASIDE_NAMES and words <= _ASIDE_NAMES | _PLAIN_WORDS for words in own)
+    names = set().union(*own)
     if aside in (WRAPPED_PART, NAMED_ASIDE) and not in_article:
         if tag in _MAIN and (not told or not names.isdisjoint(_MAIN_NAMES)):
             return WRAPPED_ARTICLE

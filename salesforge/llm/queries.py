@@ -33,7 +33,8 @@ def word_tokens(spark: SparkSession, data_dir: str, vocabulary_path: str | None
     """Digests of every document's token ids and of the text that they decode to."""
     vocabulary = word_bpe.read_vocabulary(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", word_bpe.encode_text(vocabulary, "text").alias("ids"))
+    table = word_bpe.distinct_words(docs, vocabulary)
+    encoded = docs.select("doc_id", word_bpe.encode_text(vocabulary, "text", table).alias("ids"))
     decoded = encoded.withColumn("decoded", word_bpe.decode_ids(vocabulary, "ids"))
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(_id_bytes("ids"), 256).alias("ids_sha256"),

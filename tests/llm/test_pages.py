@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -90,6 +91,10 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="post
         ("<article><figure><img src=a><figcaption>A cat</figcaption></figure><p>so</article>", "A cat\n\nso"),
         ("<article><p>As <math><mi>a</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>a=\\frac12</annotation></math> holds</article>", "As a = 1 2 holds"),
         ("<article><p>See <svg><title>Icon</title><g><path d='M0'/><text>x + y</text></g></svg> here<p>end</article>", "See x + y here\n\nend"),
+        ('<article><h2 id="related-work">Related work</h2><p id="comments">so</p></article>', "Related work\n\nso"),
+        ('<article><div class="share-price"><p>Shares rose 3 percent.</p></div></article>', "Shares rose 3 percent."),
+        ('<article><p class="notice-period">A month</p><section id="comments-on-the-treaty">It holds</section></article>', "A month\n\nIt holds"),
+        ('<article>story<div class="related-posts">More</div><div id="user_comments">first!</div><div class="x adBox">Buy</div></article>', "story"),
         ("<article><p>cut off <a href='", "cut off"),
         ("", ""),
     ],
@@ -98,6 +103,15 @@ def test_main_text(html, text):
     assert main_text.main_text(PAGE % html if not html.endswith("'") else html) == text
 
 
+def test_deeply_nested_pages_need_little_memory():
+    tracemalloc.start()
+    page = "<div class='a'>" * 50_000 + "<article>story</b></article>" + "</p></div>" * 50_000 + "x" * 2_000_000
+    text = main_text.main_text(page)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text == "story" and peak < 40_000_000
+
+
 def test_repeated_branches_go(spark):
     rows = [(i, "http://a.b/%d" % i, f"<div class='note'>Hello again</div><div class='t{i % 2}x'><p>Story {i}</p></div>") for i in range(8)]
     rows += [(20, None, None), (21, "http://c/", ""), (22, "http://c/", "<div class='note'>Hello again</div>")]

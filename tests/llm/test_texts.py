@@ -114,18 +114,31 @@ def test_short_items_are_found_in_long_texts(spark):
     assert sorted((r.doc_id, r.item_id, r.containment) for r in got) == [(i, items[i % 5][0], 1.0) for i in range(2000)]
 
 
-def test_word_bpe_equals_the_library(spark):
+@pytest.mark.parametrize("most", [None, 0, 40, 100_000])
+def test_word_bpe_equals_the_library(spark, most):
+    """Without a table of distinct words, and with tables that hold none, some and all of them."""
     vocabulary = word_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     library = Tokenizer.from_str(vocabulary)
     rnd = random.Random(4)
     pool = [*map(chr, range(0x1C, 0x250)), "\u0301", "Σ", "İ", "\u2028", "\ufeff", "漢", "😀", "'s", "'LL", "<|endoftext|>", " ", " ", "\n"]
     texts = ["".join(rnd.choices(pool, k=rnd.randrange(40))) for _ in range(2000)] + ["word " * 20_000, "x" * 5000, None]
-    rows = docs_of(spark, list(enumerate(texts))).withColumn("ids", word_bpe.encode_text(vocabulary, "text"))
+    docs = docs_of(spark, list(enumerate(texts)))
+    table = None if most is None else word_bpe.distinct_words(docs, vocabulary, most=most)
+    assert table is None or len(table.value) <= most and (len(table.value) > 0) == (most > 0)
+    rows = docs.withColumn("ids", word_bpe.encode_text(vocabulary, "text", table))
     for r in rows.withColumn("decoded", word_bpe.decode_ids(vocabulary, "ids")).collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids
         assert r.ids == ids and r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_word_bpe_of_no_texts_and_unknown_ids(spark):
+    vocabulary = word_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    none = docs_of(spark, [])
+    assert none.select(word_bpe.encode_text(vocabulary, "text", word_bpe.distinct_words(none, vocabulary))).collect() == []
+    rows = spark.createDataFrame([([320, 10**6, -1],), ([],), (None,)], "ids array<int>")
+    assert [r[0] for r in rows.select(word_bpe.decode_ids(vocabulary, "ids")).collect()] == ["a</w>  ", "", None]
+
+
 def test_language_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.col("doc_id") % 4 == 1
