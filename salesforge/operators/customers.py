@@ -1,8 +1,8 @@
-"""Sales per actual customer, over orders."""
+"""Sales per actual customer, and how long customers stay, over orders."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,3 +31,27 @@ def customer_sales(orders: DataFrame, customers: DataFrame, nations: DataFrame,
         F.coalesce("Num_Compras", F.lit(0)).cast("bigint").alias("Num_Compras"),
         F.coalesce("Total_Ventas", F.lit(0.0)).alias("Total_Ventas"), "Ticket_Promedio", "last_purchase",
     )
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months.
+
+    One row per cohort (``cohort_month``) and month since then in which any of its
+    customers ordered; month 0 is the first purchase and holds the whole cohort.
+    Orders without customer or date count for nothing.
+
+    Each customer becomes the set of their months, gathered map-side first, so a
+    customer with any number of orders is one short row.
+    """
+    month = F.trunc(F.to_date("o_orderdate"), "month")
+    dated = orders.filter("o_custkey is not null and o_orderdate is not null")
+    customers = dated.groupBy("o_custkey").agg(F.collect_set(month).alias("months"), F.min(month).alias("cohort_month"))
+    months_since = F.months_between("month", "cohort_month").cast("int")
+    active = customers.select("cohort_month", F.explode("months").alias("month")).groupBy("cohort_month", months_since.alias("months_since"))
+    counts = active.agg(F.count("*").alias("active_customers"))
+    # One row per cohort and month from here on.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        (100.0 * F.col("active_customers") / F.col("cohort_size")).alias("retention_pct"),
+    )

@@ -1,8 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each fully determined report returns.
 
 These texts are independent statements of the reports' semantics over the
-same source tables registered as views (``txn_bronze``, ``txn_csv_lines``,
-``kpi_collections``); the test suite runs them in DuckDB and compares with the
+same source tables registered as views under their names; the test suite runs them in DuckDB and compares with the
 Spark results.  ``{silver}`` and ``{deduplicated}`` expand to the cleaned rows
 and to the rows after deduplication, before normalisation and clamping.
 """

@@ -3,7 +3,8 @@
 Every function takes ``(spark, data_dir)`` where ``data_dir`` holds the
 source tables as Parquet: ``txn_bronze`` (raw sales rows), ``txn_csv_lines``
 (landed drop-file lines) and ``kpi_collections`` (the document store as the
-last export left it).  Most reports are lazy DataFrames; the ones that
+last export left it).  Reports on customers and products read ``orders``,
+``lineitem``, ``part``, ``customer`` and ``events``.  Most reports are lazy DataFrames; the ones that
 publish tables or write layers run their jobs first and write below the
 session's shared folder (``spark.checkpoint.dir``).
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesforge.operators import cleaning, customers, kpis, models, quality, questions, seasonality, statistics
+from salesforge.operators import baskets, cleaning, customers, kpis, models, quality, questions, seasonality, statistics
 from salesforge.operators.export import detail_extract as _detail_extract
 from salesforge.plans import layers
 from salesforge.schema import CATEGORY, GOLD_CATEGORY, SQL_DATABASE
@@ -266,9 +267,14 @@ def build_gold(spark, data_dir):
     return layers.build_gold(spark, paths.silver, paths.gold).output
 
 
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any other source table."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def build_customer_gold(spark, data_dir):
     """Sales per customer as a table of the Gold layer."""
-    read = lambda name: spark.read.parquet(table_path(data_dir, name))
+    read = lambda name: table(spark, data_dir, name)
     path = f"{new_run_dir(spark, 'customers')}/gold/customers"
     layers.write_layer(customers.customer_sales(read("orders"), read("customer"), read("nation"), read("region")), path)
     return layers.read_layer(spark, path, "Gold customers")
@@ -411,3 +417,29 @@ def transaction_clusters(spark, data_dir):
 
 def high_volume_classifier(spark, data_dir):
     return models.high_volume_classifier(silver(spark, data_dir))
+
+
+def predict_units_sold(spark, data_dir):
+    """Stores the model and its test error beside the Silver rows that it learned from."""
+    root = new_run_dir(spark, "units")
+    rows = layers.build_silver(spark, table_path(data_dir, BRONZE_TABLE), f"{root}/silver").output
+    scored, error = models.predict_units(rows, f"{root}/model")
+    layers.write_layer(error, f"{root}/test_error")
+    return scored
+
+
+# Customers and products over orders.
+
+def customer_cohort_retention(spark, data_dir):
+    return customers.cohort_retention(table(spark, data_dir, "orders"))
+
+
+def products_bought_together(spark, data_dir):
+    return baskets.products_bought_together(table(spark, data_dir, "lineitem"), table(spark, data_dir, "part"))
+
+
+def recommend_products(spark, data_dir):
+    """Recommendations as a table of the Gold layer."""
+    path = f"{new_run_dir(spark, 'recommendations')}/gold/recommendations"
+    layers.write_layer(baskets.recommend_products(table(spark, data_dir, "orders"), table(spark, data_dir, "lineitem")), path)
+    return layers.read_layer(spark, path, "Gold recommendations")

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("txn_bronze", "txn_csv_lines", "kpi_collections")
+TABLES = ("txn_bronze", "txn_csv_lines", "kpi_collections", "orders", "lineitem", "part", "events")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from salesforge.operators.customers import customer_sales
+from salesforge.operators.customers import cohort_retention, customer_sales
 
 
 def test_customer_sales(spark):
@@ -21,3 +21,13 @@ def test_customer_sales(spark):
         9: (None, None, None, None, 1, 5.0, 5.0, None),
         None: (None, None, None, None, 2, 7.0, 7.0, day),
     }
+
+
+def test_cohort_retention(spark):
+    buys = {1: ["2023-01-31", "2023-02-01", "2023-02-28", "2024-01-01"], 2: ["2023-01-05"], 3: ["2023-02-10", "2023-03-31"], None: ["2022-01-01"], 4: [None]}
+    orders = spark.createDataFrame([(c, d and dt.datetime.fromisoformat(d)) for c, days in buys.items() for d in days], "o_custkey long, o_orderdate timestamp")
+    january, february = dt.date(2023, 1, 1), dt.date(2023, 2, 1)
+    assert sorted(tuple(r) for r in cohort_retention(orders).collect()) == [
+        (january, 0, 2, 2, 100.0), (january, 1, 2, 1, 50.0), (january, 12, 2, 1, 50.0), (february, 0, 1, 1, 100.0), (february, 1, 1, 1, 100.0),
+    ]
+    assert cohort_retention(orders.limit(0)).collect() == []

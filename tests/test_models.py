@@ -1,9 +1,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from salesforge.operators import models
 from salesforge.plans import reports
+from salesforge.schema import SILVER_SCHEMA
 
 
 def test_forecast_follows_exact_trend(spark):
@@ -46,3 +49,23 @@ def test_binned_auc_matches_pair_count(spark):
     wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p, n in itertools.product(pos, neg))
     df = spark.createDataFrame(data, "label double, score double")
     assert models.binned_auc(df, bins=1000) == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-3)
+
+
+def test_units_model_beats_the_mean_and_is_stored(spark, data_dir, scratch_dir):
+    rows = reports.silver(spark, data_dir)
+    scored, error = models.predict_units(rows, f"{scratch_dir}/model")
+    result = error.first()
+    assert 0 < result.model_rmse < result.mean_rmse
+    assert scored.columns == [*rows.columns, "is_test", "predicted_units"] and scored.count() == rows.count()
+    years = {r.is_test: (r.low, r.high) for r in scored.selectExpr("is_test", "year(Date) y").groupBy("is_test").agg(F.min("y").alias("low"), F.max("y").alias("high")).collect()}
+    assert years[True][0] == years[True][1] > years[False][1]
+    assert scored.filter("predicted_units is null or isnan(predicted_units) or abs(predicted_units) = double('infinity')").count() == 0
+    again = PipelineModel.load(f"{scratch_dir}/model").transform(rows).agg(F.sum("predicted_units")).first()[0]
+    assert again == pytest.approx(scored.agg(F.sum("predicted_units")).first()[0])
+
+
+def test_units_model_without_training_rows(spark, scratch_dir):
+    one_year = spark.createDataFrame([(dt.date(2023, 1, 5), "A", 1.0, 0.0, "S", 1.0, 3)], SILVER_SCHEMA)
+    for rows, count in ((one_year, 1), (one_year.limit(0), 0)):
+        scored, error = models.predict_units(rows, f"{scratch_dir}/none")
+        assert [r.predicted_units for r in scored.collect()] == [0.0] * count and error.first().test_rows == count
