@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 from pyspark.sql.utils import AnalysisException
 
 from salesforge.functions.expressions import parse_number
 from salesforge.schema import RAW_SCHEMA
+from salesforge.sources.quoted_csv import read_fields
 
 
 class MissingLayerError(FileNotFoundError):
@@ -33,17 +34,15 @@ def require_path(spark: SparkSession, path: str, layer: str) -> None:
         raise MissingLayerError(layer, path)
 
 
-def read_raw_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA, multi_line: bool = True) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
     """Read a plain CSV export with a header and RFC 4180 quoting.
 
     Text is kept exactly, an empty field is NULL, and a numeric field that is not a
-    number of its type is NULL.  ``multi_line=False`` lets Spark split large files,
-    if no field holds a line break.
+    number of its type is NULL.  Large files are read by many tasks, also if quoted
+    fields hold line breaks.
     """
     require_path(spark, path, "raw CSV")
-    options = {"header": "true", "quote": '"', "escape": '"', "multiLine": str(multi_line).lower(),
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    text = spark.read.options(**options).schema(StructType([StructField(f.name, StringType()) for f in schema.fields])).csv(path)
+    text = read_fields(spark, path, schema.names)
     typed = lambda f: F.col(f.name) if isinstance(f.dataType, StringType) else parse_number(F.col(f.name), f.dataType)
     return text.select(*[F.when(F.col(f.name) != "", typed(f)).alias(f.name) for f in schema.fields])
 

@@ -1,10 +1,14 @@
 """Text and numbers come back unchanged from CSV files."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from salesforge.plans import layers
 from salesforge.schema import RAW_SCHEMA
 from salesforge.sources import files
+from salesforge.sources.quoted_csv import read_fields
 
 # Made-up text that is hard to store in a CSV.
 TEXTS = ["A\nB", "A\rB", "A\r\nB", 'say "x"', '"', "a\\b", "\\", "\\N", "\\\\N", "", " a ", "a,b", "NULL", "é", None]
@@ -33,3 +37,41 @@ def test_bronze_from_plain_csv(spark, scratch_dir):
     assert tuple(rows[2]) == ("01-01-2023", "NULL", None, None, "\\N", None, None)
     with pytest.raises(files.MissingLayerError):
         files.read_raw_csv(spark, f"{scratch_dir}/none.csv", RAW_SCHEMA)
+
+
+def one_task_rows(spark, path, names):
+    """The rows as Spark's own reader gives them, one task per file."""
+    schema = ", ".join(f"{n} string" for n in names)
+    return spark.read.options(header="true", quote='"', escape='"', multiLine="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").schema(schema).csv(path)
+
+
+def made_up_csv(path, rows, end, stray=""):
+    rnd = random.Random(rows)
+    words = ["a", "b c", "", " x ", "é", "1,5", 'say ""hi""', f"one{end}two", f"{end}{end}", '""', f'""{end}""", ""'.replace('""",', '"" ,'), "long " * 30]
+    with open(path, "w", newline="", encoding="utf-8") as out:
+        out.write(f'k,"head{end}er",t{end}')
+        for i in range(rows):
+            quoted = lambda w: f'"{w}"' if rnd.random() < 0.3 or set(w) & set('",\n\r') else w
+            out.write(f"{i},{quoted(rnd.choice(words))},{quoted(rnd.choice(words))}{end}" + rnd.choice(["", "", end]))
+        out.write(stray)
+
+
+@pytest.mark.parametrize("bytes_per_task", [5000, 1 << 27])
+def test_split_files_give_the_same_rows(spark, scratch_dir, bytes_per_task):
+    made_up_csv(f"{scratch_dir}/a.csv", 3000, "\n")
+    made_up_csv(f"{scratch_dir}/b.csv", 900, "\r\n")
+    made_up_csv(f"{scratch_dir}/stray quote.csv", 200, "\n", stray='7,5" pipe,x\n8,y,z\n')
+    made_up_csv(f"{scratch_dir}/stray pair.csv", 200, "\n", stray='7,5" pipe,6" pipe\n8,y,z\n')
+    made_up_csv(f"{scratch_dir}/header only.csv", 0, "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes"), spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", bytes_per_task)
+    spark.conf.set("spark.sql.files.openCostInBytes", 0)
+    try:
+        got = read_fields(spark, scratch_dir, ["k", "u", "v"])
+        rows = Counter(tuple(v or None for v in r) for r in got.collect())
+        tasks = spark.read.text(f"{scratch_dir}/a.csv").rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before[0])
+        spark.conf.set("spark.sql.files.openCostInBytes", before[1])
+    assert rows == Counter(tuple(v or None for v in r) for r in one_task_rows(spark, scratch_dir, ["k", "u", "v"]).collect())
+    assert tasks > 20 or bytes_per_task > 5000
