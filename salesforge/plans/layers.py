@@ -243,31 +243,26 @@ def publish_catalog_tables(spark: SparkSession, silver_path: str, gold_root: str
     return JobResult(catalog.table_row_counts(spark, tables))
 
 
-def export_gold(spark: SparkSession, gold_root: str, store_in: str, store_out: str,
-                detail_limit: int | None = 1000, store_format: str = "parquet",
-                store_options: dict | None = None) -> JobResult:
+def export_gold(spark: SparkSession, gold_root: str, store_in: str, store_out: str, detail_limit: int | None = 1000) -> JobResult:
     """Replace the dashboard collections with the Gold datasets.
 
     Collection ``ventas_categoria``, ``descuento_segmento`` and
     ``top_categorias`` get one document per KPI row (numbers stay numbers);
     ``datos_completos`` gets the detail extract with ISO dates.  A missing
     Gold dataset leaves its collection as it was; a missing Gold root is an
-    error and nothing is written.  The new store is written to ``store_out``
-    (it must differ from ``store_in``, which is read while writing).
+    error and nothing is written.  The store at ``store_out`` is changed in place;
+    if there is none yet, it starts with the documents of ``store_in``.
     Output: (collection, documents) for every collection after the run.
     """
     if not path_exists(spark, gold_root):
         raise MissingLayerError("Gold", gold_root)
-    if store_in.rstrip("/") == store_out.rstrip("/"):
-        raise ValueError("store_out must differ from store_in")
-    store = documents.read_store(spark, store_in, store_format, store_options)
     new_docs = {name: documents.to_documents(df, name) for name, df in read_gold_kpis(spark, gold_root).items()}
     detail_path = gold_dataset_paths(gold_root)[GOLD_DETAIL]
     if path_exists(spark, detail_path):
         detail = read_layer(spark, detail_path, "Gold detail")
         new_docs[GOLD_DETAIL] = documents.to_documents(detail_extract(detail, detail_limit), GOLD_DETAIL)
-    documents.write_store(documents.replace_collections(store, new_docs), store_out, store_format, store_options)
-    written = documents.read_store(spark, store_out, store_format, store_options)
+    documents.replace_collections(spark, store_out, new_docs, start=store_in)
+    written = documents.read_store(spark, store_out)
     return JobResult(documents.collection_counts(written), {"store": written})
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesforge.plans import layers, reports
+from salesforge.sources import documents
 from salesforge.sources.files import MissingLayerError
 
 
@@ -20,10 +21,10 @@ def test_run_all_layers_and_rerun(spark, small_dir, scratch_dir):
     by_cat = {r[0]: r for r in first}
     assert sum(r[4] for r in first) == silver.count()
     assert sum(r[3] for r in first) == silver.agg(F.sum("Units_Sold")).collect()[0][0]
-    store_rows = spark.read.parquet(paths.store).groupBy("collection").count().collect()
+    store_rows = documents.read_store(spark, paths.store).groupBy("collection").count().collect()
     counts = {r["collection"]: r["count"] for r in store_rows}
     assert counts["ventas_categoria"] == len(by_cat) and counts["export_audit"] == 40
-    docs = spark.read.parquet(paths.store).filter("collection = 'ventas_categoria'").select("doc").first()[0]
+    docs = documents.read_store(spark, paths.store).filter("collection = 'ventas_categoria'").select("doc").first()[0]
     assert '"Total_Ventas":' in docs and '"Total_Ventas":"' not in docs
 
 
