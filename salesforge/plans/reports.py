@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesforge.operators import baskets, cleaning, customers, kpis, models, quality, questions, seasonality, statistics
+from salesforge.operators import baskets, cleaning, customers, events, kpis, models, quality, questions, redeliveries, seasonality, statistics
 from salesforge.operators.export import detail_extract as _detail_extract
 from salesforge.plans import layers
 from salesforge.schema import CATEGORY, GOLD_CATEGORY, SQL_DATABASE
@@ -23,6 +23,7 @@ from salesforge.session import new_run_dir
 from salesforge.sources import catalog, documents, drops
 from salesforge.streaming import arrivals
 from salesforge.streaming import drops as drop_stream
+from salesforge.streaming import events as event_stream
 
 BRONZE_TABLE = "txn_bronze"
 LINES_TABLE = "txn_csv_lines"
@@ -235,6 +236,14 @@ def file_delivery_audit(spark, data_dir):
     return quality.file_delivery_audit(lines(spark, data_dir))
 
 
+def redelivery_changes(spark, data_dir):
+    """Writes the added and removed records themselves to their own folder."""
+    landed = lines(spark, data_dir)
+    path = f"{new_run_dir(spark, 'redeliveries')}/records"
+    layers.write_layer(redeliveries.record_changes(landed), path)
+    return redeliveries.redelivery_changes(landed, layers.read_layer(spark, path, "record changes"))
+
+
 def quarantine_bad_lines(spark, data_dir):
     """Writes the quarantined lines to their own folder and the well-formed
     ones on towards Bronze, then returns the quarantined lines."""
@@ -443,3 +452,14 @@ def recommend_products(spark, data_dir):
     path = f"{new_run_dir(spark, 'recommendations')}/gold/recommendations"
     layers.write_layer(baskets.recommend_products(table(spark, data_dir, "orders"), table(spark, data_dir, "lineitem")), path)
     return layers.read_layer(spark, path, "Gold recommendations")
+
+
+# Users over events.
+
+def user_sessions(spark, data_dir):
+    out = event_stream.run_events(spark, data_dir.rstrip("/"), new_run_dir(spark, "events"), file_glob="events.parquet")
+    return event_stream.sessions(spark, out)
+
+
+def purchase_last_touch(spark, data_dir):
+    return events.purchase_last_touch(spark.read.schema(events.EVENT_COLUMNS).parquet(table_path(data_dir, "events")))
