@@ -26,6 +26,9 @@ from salesforge.session import new_run_dir
 #: Plain bytes of a frame and compressed bytes of a bundle after which a new one begins.
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+#: Frames that one task reads, until there are as many tasks as this.
+TASK_FRAMES = 16
+MOST_TASKS = 20_000
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _ID = "urn:page:"
@@ -185,13 +188,19 @@ def read_archives(index: DataFrame) -> DataFrame:
     ``payload``.  A payload that does not fit its digest is an error.
     """
     frames = index.select("bundle", "frame").distinct().withColumn("offsets", F.lit(None).cast("array<long>"))
-    return frames.mapInArrow(_read_frames, RECORD)
+    return _spread(frames).mapInArrow(_read_frames, RECORD)
 
 
 def read_records(index: DataFrame) -> DataFrame:
     """Just the records of these index rows; each frame with one of them is read once."""
     frames = index.groupBy("bundle", "frame").agg(F.collect_list("record_offset").alias("offsets"))
-    return frames.mapInArrow(_read_frames, RECORD)
+    return _spread(frames).mapInArrow(_read_frames, RECORD)
+
+
+def _spread(frames: DataFrame) -> DataFrame:
+    """``frames`` over many tasks: the list is short, but what it stands for is not."""
+    frames = stored(frames, "frames")
+    return frames.repartition(min(MOST_TASKS, max(1, -(-frames.count() // TASK_FRAMES))))
 
 
 def _read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
