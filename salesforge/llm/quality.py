@@ -14,8 +14,7 @@ from salesforge.llm.tables import stored
 
 #: Labelled documents to learn from.
 SAMPLE_DOCS = 20_000
-#: Words that speak against a document, at most, and documents that must hold one.
-WORDS = 2000
+#: Sampled documents that must hold a word before it counts.
 WORD_DOCS = 8
 
 _LETTER = np.zeros(256, bool)
@@ -30,7 +29,7 @@ _CLASSES[[0x20, *range(0x09, 0x0E)], 4] = 1
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic regression over style and the worst words; ``prior`` is its mean log odds."""
+    """A logistic regression over style and the words that speak against a document; ``prior`` is its mean log odds."""
 
     words: np.ndarray
     word_weights: np.ndarray
@@ -93,7 +92,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = SAM
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("n") - F.col("bad") + 0.5) / (good + 1))
     error = F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("n") - F.col("bad") + 0.5))
     worst = counts.filter(F.col("n") >= WORD_DOCS).select("word", (odds - error).alias("weight")).filter("weight > 0.5")
-    rows = worst.orderBy(F.desc("weight"), "word").limit(WORDS).collect()
+    rows = worst.collect()  # the sample bounds how many words can pass
     words = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
     weights = np.array([r["weight"] for r in rows], np.float64)
     order = np.argsort(words)
