@@ -31,7 +31,7 @@ from salesforge.llm.tables import stored
 TABLE_WORDS = 100_000
 WORD_BYTES = 64
 #: Further words that a task remembers; beyond that it forgets them.
-TASK_WORDS = 100_000
+TASK_WORDS = 200_000
 #: Texts that are encoded at a time.
 SLICE_TEXTS = 100
 
@@ -49,7 +49,7 @@ class WordTable:
         # Spark runs a task on each core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         settings = json.loads(vocabulary)
-        self.pattern = regex.compile(_word_pattern(settings))
+        self.pattern = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.encoder = Tokenizer.from_str(vocabulary)
@@ -103,10 +103,6 @@ class WordTable:
         return ids, id_ends[ends]
 
 
-def _word_pattern(settings: dict) -> str:
-    return settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-
-
 @lru_cache(maxsize=1)
 def _word_table(vocabulary: str, table: Broadcast | None) -> WordTable:
     return WordTable(vocabulary, table and table.value)
@@ -121,11 +117,10 @@ def read_vocabulary(path: str) -> str:
 def distinct_words(docs: DataFrame, vocabulary: str, text_col: str = "text", most: int = TABLE_WORDS) -> Broadcast:
     """The frequent words of all texts with their ids, each encoded once, for all tasks.
 
-    The table holds ``most`` words at most.  Which words it holds makes no
-    difference to results.
+    The table holds ``most`` words at most, all of them runs of letters: other
+    words are few.  Which words it holds makes no difference to results.
     """
-    pattern = F.lit(_word_pattern(json.loads(vocabulary)))
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text_col), pattern, F.lit(0))).alias("word"))
+    words = docs.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("word")).filter("word <> ''")
     counts = stored(words.groupBy("word").agg(F.floor(F.log2(F.count("*"))).alias("level")).filter(F.octet_length("word") <= WORD_BYTES), "words")
     # Levels are powers of two: take as many, from the top, as fit the table.
     least, held = 64, 0
@@ -174,5 +169,4 @@ def decode_ids(vocabulary: str, ids: str | Column) -> Column:
     settings = json.loads(vocabulary)
     pieces = {i: piece for piece, i in settings["model"]["vocab"].items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
     table = F.split(F.lit("\n".join(pieces.get(i, "") for i in range(max(pieces) + 1))), "\n")
-    piece = lambda i: F.coalesce(F.get(table, i), F.lit(""))
-    return F.array_join(F.transform(F.col(ids) if isinstance(ids, str) else ids, piece), " ")
+    return F.array_join(F.transform(F.col(ids) if isinstance(ids, str) else ids, lambda i: F.get(table, i)), " ", "")
