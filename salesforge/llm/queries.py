@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from salesforge.llm import centroid_clusters, compression_rules, contamination, language, main_text, near_duplicates, quality, url_rules, warc, word_bpe
 from salesforge.llm.tables import read_table
@@ -37,19 +35,11 @@ def word_tokens(spark: SparkSession, data_dir: str, vocabulary_path: str | None
     encoded = docs.select("doc_id", word_bpe.encode_text(vocabulary, "text", table).alias("ids"))
     decoded = encoded.withColumn("decoded", word_bpe.decode_ids(vocabulary, "ids"))
     return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(_id_bytes("ids"), 256).alias("ids_sha256"),
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(word_bpe.id_bytes(vocabulary, "ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
-@F.arrow_udf(T.BinaryType())
-def _id_bytes(rows: pa.Array) -> pa.Array:
-    """Ids as little-endian unsigned 32-bit integers."""
-    values = rows.flatten().to_numpy().astype("<u4")
-    bounds = np.concatenate([[0], np.cumsum(rows.value_lengths().to_numpy())])
-    return pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of those that name theirs."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)

@@ -28,12 +28,12 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 from salesforge.llm.tables import stored
 
 #: Words of the table that all tasks get, at most, and their greatest length in bytes.
-TABLE_WORDS = 100_000
+TABLE_WORDS = 60_000
 WORD_BYTES = 64
 #: Further words that a task remembers; beyond that it forgets them.
-TASK_WORDS = 200_000
+TASK_WORDS = 60_000
 #: Texts that are encoded at a time.
-SLICE_TEXTS = 100
+SLICE_TEXTS = 50
 
 # Below U+0300 no characters combine, and normalizing a text only lowers its case.
 _COMBINING = re.compile("[^\x00-\u02ff]")
@@ -48,11 +48,12 @@ class WordTable:
     def __init__(self, vocabulary: str, given: pa.Table | None = None):
         # Spark runs a task on each core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        settings = json.loads(vocabulary)
-        self.pattern = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.encoder = Tokenizer.from_str(vocabulary)
+        # The parts' own settings are small; the vocabulary's take much memory when parsed.
+        splitting = json.loads(self.encoder.pre_tokenizer.__getstate__())
+        self.pattern = regex.compile(splitting["pretokenizers"][0]["pattern"]["Regex"])
+        self.special = {token.content: i for i, token in self.encoder.get_added_tokens_decoder().items()}
+        self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.normalize = self.encoder.normalizer.normalize_str
         self.encoder.no_padding()
         self.encoder.no_truncation()
@@ -166,7 +167,20 @@ def decode_ids(vocabulary: str, ids: str | Column) -> Column:
     Ids outside the vocabulary have an empty piece; a null row is null.  Pieces
     are looked up by id in Spark itself; they never hold a line break.
     """
+    return _looked_up(_pieces(vocabulary), ids, " ")
+
+
+def id_bytes(vocabulary: str, ids: str | Column) -> Column:
+    """Each row's ids as little-endian unsigned 32-bit integers, one after the other."""
+    return F.unhex(_looked_up([i.to_bytes(4, "little").hex() for i in range(len(_pieces(vocabulary)))], ids, ""))
+
+
+def _pieces(vocabulary: str) -> list[str]:
     settings = json.loads(vocabulary)
     pieces = {i: piece for piece, i in settings["model"]["vocab"].items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
-    table = F.split(F.lit("\n".join(pieces.get(i, "") for i in range(max(pieces) + 1))), "\n")
-    return F.array_join(F.transform(F.col(ids) if isinstance(ids, str) else ids, lambda i: F.get(table, i)), " ", "")
+    return [pieces.get(i, "") for i in range(max(pieces) + 1)]
+
+
+def _looked_up(entries: list[str], ids: str | Column, parted_by: str) -> Column:
+    table = F.split(F.lit("\n".join(entries)), "\n")
+    return F.array_join(F.transform(F.col(ids) if isinstance(ids, str) else ids, lambda i: F.get(table, i)), parted_by, "")

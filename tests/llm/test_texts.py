@@ -126,9 +126,11 @@ def test_word_bpe_equals_the_library(spark, most):
     table = None if most is None else word_bpe.distinct_words(docs, vocabulary, most=most)
     assert table is None or len(table.value) <= most and (len(table.value) > 0) == (most > 0)
     rows = docs.withColumn("ids", word_bpe.encode_text(vocabulary, "text", table))
-    for r in rows.withColumn("decoded", word_bpe.decode_ids(vocabulary, "ids")).collect():
+    rows = rows.withColumn("decoded", word_bpe.decode_ids(vocabulary, "ids")).withColumn("bytes", word_bpe.id_bytes(vocabulary, "ids"))
+    for r in rows.collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids
         assert r.ids == ids and r.decoded == library.decode(ids, skip_special_tokens=False)
+        assert r.bytes == np.array(ids, "<u4").tobytes()
 
 
 def test_word_bpe_of_no_texts_and_unknown_ids(spark):
