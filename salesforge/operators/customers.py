@@ -1,10 +1,13 @@
-"""Sales per actual customer, and how long customers stay, over orders."""
+"""Sales per actual customer, how long customers stay and how much they are worth, over orders."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesforge.functions.expressions import money_sum, round_half_up
+from salesforge.session import ensure_checkpoint_dir
+
 
 def customer_sales(orders: DataFrame, customers: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
     """Purchases, revenue, average ticket and last purchase per customer key.
@@ -55,3 +58,51 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         "cohort_month", "months_since", "cohort_size", "active_customers",
         (100.0 * F.col("active_customers") / F.col("cohort_size")).alias("retention_pct"),
     )
+
+
+def rfm_scores(orders: DataFrame, scores: int = 5) -> DataFrame:
+    """Every customer's recency, frequency and spending, each scored from 1 to ``scores`` (best).
+
+    A score is 1 + floor(``scores`` * worse / all), where worse is the number of
+    customers with a strictly worse value, so equal values have equal scores.
+    Orders without customer or date count for nothing; a NULL or NaN price counts as 0.
+
+    Customers are ranked by counting distinct values, cut into ranges that add up on
+    their own.  What comes of it is the least value of each score, at most
+    ``scores`` per measure, which every customer is then held against.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
+    price = F.when(~F.isnan("o_totalprice"), F.col("o_totalprice"))
+    totals = orders.filter("o_custkey is not null and o_orderdate is not null").groupBy(F.col("o_custkey").cast("bigint").alias("o_custkey")).agg(
+        F.max(F.to_date("o_orderdate")).alias("last_day"), F.count(F.lit(1)).alias("num_orders"),
+        round_half_up(F.coalesce(money_sum(price), F.lit(0))).alias("total_spent"),
+    ).checkpoint()
+    latest = totals.agg(F.max("last_day").alias("latest"))
+    customers = totals.crossJoin(F.broadcast(latest)).withColumn("recency_days", F.date_diff("latest", "last_day"))
+    better = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("num_orders"), "monetary_score": F.col("total_spent")}
+
+    cuts = _least_values(customers, better, scores)
+
+    def reached(name: str) -> Column:
+        earned = F.filter(name, lambda cut: cut["value"] <= better[name])
+        return F.array_max(F.transform(earned, lambda cut: cut["score"])).cast("int").alias(name)
+
+    return customers.crossJoin(F.broadcast(cuts)).select("o_custkey", "recency_days", "num_orders", "total_spent", *map(reached, better))
+
+
+def _least_values(customers: DataFrame, better: dict[str, Column], scores: int) -> DataFrame:
+    """One row with an array per measure: each score and the least value that earns it."""
+    measures = F.array(*[F.struct(F.lit(name).alias("measure"), value.cast("double").alias("value")) for name, value in better.items()])
+    counts = customers.select(F.inline(measures)).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranged = counts.repartitionByRange("measure", "value").withColumn("range", F.spark_partition_id()).checkpoint()
+    # One row per range and measure.
+    before = Window.partitionBy("measure").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("measure", "range").agg(F.sum("n").alias("in_range")).select(
+        "measure", "range", F.coalesce(F.sum("in_range").over(before), F.lit(0)).alias("before"),
+        F.sum("in_range").over(Window.partitionBy("measure")).alias("all"),
+    )
+    smaller = Window.partitionBy("measure", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    worse = F.coalesce(F.sum("n").over(smaller), F.lit(0)) + F.col("before")
+    scored = ranged.join(offsets, ["measure", "range"]).withColumn("worse", worse).withColumn("score", F.expr(f"1 + {scores} * worse div all"))
+    least = scored.groupBy("measure", "score").agg(F.min("value").alias("value"))
+    return least.agg(*[F.collect_list(F.when(F.col("measure") == name, F.struct("value", "score"))).alias(name) for name in better])

@@ -1,11 +1,12 @@
-"""What changed between two deliveries of the same drop file."""
+"""What deliveries of the same drop file change, in records and in revenue."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesforge.schema import RAW_COLUMNS
+from salesforge.functions.expressions import strict_date, utc_date
+from salesforge.schema import DATE, PRICE, RAW_COLUMNS, UNITS
 from salesforge.sources.drops import ARRIVED, FILE, parse_records, unique_lines
 
 PREVIOUS = "previous_arrived_at"
@@ -45,3 +46,31 @@ def redelivery_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     pairs = _deliveries(lines).filter(F.col(PREVIOUS).isNotNull()).select(FILE, ARRIVED, PREVIOUS)
     figures = [F.coalesce(c, F.lit(0)).alias(c) for c in totals.columns[2:]]
     return pairs.join(totals, [FILE, ARRIVED], "left").select(FILE, ARRIVED, PREVIOUS, *figures)
+
+
+def revenue_restatements(lines: DataFrame) -> DataFrame:
+    """Each sales month's records and revenue as known at the end of every arrival month.
+
+    Known is the latest delivery of each file so far.  Months are those of UTC in which
+    anything arrived; records without a date are left out.  A missing or negative
+    price or number of units adds no revenue.
+
+    Each delivery is added up once per sales month, and then counts for all arrival
+    months until its successor's.
+    """
+    arrived = F.trunc(utc_date(ARRIVED), "month")
+    spans = _deliveries(lines).select(FILE, ARRIVED, arrived.alias("since"), F.trunc(utc_date("next"), "month").alias("until"))
+    factor = lambda c: F.when((F.col(c) > 0) & ~F.isnan(F.col(c).cast("double")), F.col(c)).otherwise(0)
+    sold = parse_records(unique_lines(lines), keep=(FILE, ARRIVED)).withColumn("sales_month", F.trunc(strict_date(DATE), "month"))
+    per_delivery = sold.filter("sales_month is not null").groupBy(FILE, ARRIVED, "sales_month").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(factor(PRICE) * factor(UNITS)).alias("revenue")
+    )
+    # One row, as long as the calendar of arrivals.
+    months = lines.agg(F.collect_set(arrived).alias("months"))
+    counts_in = F.filter("months", lambda m: (m >= F.col("since")) & (F.col("until").isNull() | (m < F.col("until"))))
+    known = per_delivery.join(spans, [FILE, ARRIVED]).groupBy("since", "until", "sales_month").agg(F.sum("records").alias("records"), F.sum("revenue").alias("revenue"))
+    return (
+        known.crossJoin(F.broadcast(months))
+        .select(F.explode(counts_in).alias("known_month"), "sales_month", "records", "revenue")
+        .groupBy("known_month", "sales_month").agg(F.sum("records").alias("records"), F.sum("revenue").alias("revenue"))
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesforge.operators import baskets, cleaning, customers, events, kpis, models, quality, questions, redeliveries, seasonality, statistics
+from salesforge.operators import baskets, cleaning, customers, events, kpis, models, quality, questions, redeliveries, seasonality, spellings, statistics
 from salesforge.operators.export import detail_extract as _detail_extract
 from salesforge.plans import layers
 from salesforge.schema import CATEGORY, GOLD_CATEGORY, SQL_DATABASE
@@ -222,6 +222,10 @@ def text_variant_groups(spark, data_dir):
     return quality.text_variant_groups(bronze(spark, data_dir))
 
 
+def category_spelling_merges(spark, data_dir):
+    return spellings.category_spelling_merges(silver(spark, data_dir))
+
+
 def detail_extract(spark, data_dir):
     return _detail_extract(kpis.with_revenue(silver(spark, data_dir)))
 
@@ -244,6 +248,10 @@ def redelivery_changes(spark, data_dir):
     return redeliveries.redelivery_changes(landed, layers.read_layer(spark, path, "record changes"))
 
 
+def revenue_restatements(spark, data_dir):
+    return redeliveries.revenue_restatements(lines(spark, data_dir))
+
+
 def quarantine_bad_lines(spark, data_dir):
     """Writes the quarantined lines to their own folder and the well-formed
     ones on towards Bronze, then returns the quarantined lines."""
@@ -443,6 +451,10 @@ def customer_cohort_retention(spark, data_dir):
     return customers.cohort_retention(table(spark, data_dir, "orders"))
 
 
+def customer_rfm_scores(spark, data_dir):
+    return customers.rfm_scores(table(spark, data_dir, "orders"))
+
+
 def products_bought_together(spark, data_dir):
     return baskets.products_bought_together(table(spark, data_dir, "lineitem"), table(spark, data_dir, "part"))
 

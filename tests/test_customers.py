@@ -1,8 +1,9 @@
 """Sales per customer over made-up orders."""
 
 import datetime as dt
+import random
 
-from salesforge.operators.customers import cohort_retention, customer_sales
+from salesforge.operators.customers import cohort_retention, customer_sales, rfm_scores
 
 
 def test_customer_sales(spark):
@@ -31,3 +32,17 @@ def test_cohort_retention(spark):
         (january, 0, 2, 2, 100.0), (january, 1, 2, 1, 50.0), (january, 12, 2, 1, 50.0), (february, 0, 1, 1, 100.0), (february, 1, 1, 1, 100.0),
     ]
     assert cohort_retention(orders.limit(0)).collect() == []
+
+
+def test_rfm_scores_by_plain_counting(spark):
+    rnd = random.Random(3)
+    prices = [0.0, 10.0, 10.005, 99.5, None, float("nan")]
+    day = lambda: dt.datetime(2023, 1, 1 + rnd.randrange(28), rnd.randrange(24))
+    rows = [(rnd.randrange(40), day(), rnd.choice(prices)) for _ in range(150)] + [(None, day(), 1.0), (99, None, 1.0)]
+    orders = spark.createDataFrame(rows, "o_custkey long, o_orderdate timestamp, o_totalprice double")
+    got = rfm_scores(orders).collect()
+    assert len(got) == len({r[0] for r in rows[:150]}) and sum(r.num_orders for r in got) == 150
+    for value, score in ((lambda r: -r.recency_days, "recency_score"), (lambda r: r.num_orders, "frequency_score"), (lambda r: r.total_spent, "monetary_score")):
+        for r in got:
+            assert r[score] == 1 + 5 * sum(value(other) < value(r) for other in got) // len(got)
+    assert rfm_scores(orders.limit(0)).collect() == []
