@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from salesforge.llm.components import connected_components
 from salesforge.llm.shingles import mix, shingle_sets
@@ -35,9 +35,12 @@ def near_duplicate_groups(
        to the smallest id of its bucket only, so a bucket of any size brings as
        many ties as members.  Tied texts form a neighbourhood, outside of which
        a text has no partner.
-    3. Within neighbourhoods, all sets are compared exactly, in blocks of bounded
-       size; each block returns only as many links as hold its groups together.
-    4. Confirmed links are joined into components.
+    3. Neighbourhoods are cut into sides of bounded size.  One side is compared with
+       all others exactly, which joins up most of a large group in a number of
+       comparisons that grows with its size.
+    4. What is still apart from a neighbourhood's largest group is compared with all
+       of it.  Each comparison returns only as many links as hold its groups together.
+    5. Confirmed links are joined into components.
 
     Null and blank texts have no shingles and are linked with nothing.  Rows that
     repeat an id are judged by their own texts.  A row without an id takes part
@@ -51,8 +54,7 @@ def near_duplicate_groups(
 
     firsts = sketches.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     hoods = stored(connected_components(_ties(firsts)), "neighbourhoods")
-    links = _confirmed_links(texts, hoods, sketches, percent, width)
-    components = connected_components(links).withColumnRenamed("node", "first_id")
+    components = _confirmed_groups(texts, hoods, sketches, percent, width).withColumnRenamed("node", "first_id")
 
     grouped = sets.join(components, "first_id", "left").select(*same_set, F.coalesce("component", "first_id").alias("component_id"))
     found = sketches.drop("bands").join(grouped, same_set, "left")
@@ -88,18 +90,49 @@ def _ties(sketches: DataFrame) -> DataFrame:
     return keys.join(buckets, "key").select(F.col("doc_id").alias("a"), "b")
 
 
-def _confirmed_links(texts: DataFrame, hoods: DataFrame, sketches: DataFrame, percent: int, width: int) -> DataFrame:
-    """Links (``a``, ``b``) that hold together the groups within each neighbourhood."""
+def _confirmed_groups(texts: DataFrame, hoods: DataFrame, sketches: DataFrame, percent: int, width: int) -> DataFrame:
+    """Components (``node``, ``component``) of the links within each neighbourhood."""
     members = hoods.select(F.col("node").alias("doc_id"), F.col("component").alias("hood"))
-    sized = members.join(sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n")), "doc_id")
-    hood_sizes = sized.groupBy("hood").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("sides")
+    sized = stored(members.join(sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n")), "doc_id"), "members")
+    hood_sizes = sized.groupBy("hood").agg(_sides(F.count("*"), F.sum("n")).alias("sides"))
+    sided = sized.join(hood_sizes, "hood").select(
+        "doc_id", "hood", F.pmod(F.xxhash64("doc_id"), "sides").cast("int").alias("side"), "sides", F.lit(1).alias("first_sides")
     )
-    sided = members.join(hood_sizes, "hood").withColumn("side", F.pmod(F.xxhash64("doc_id"), "sides").cast("int"))
-    held = texts.join(sided, "doc_id").mapInArrow(_set_packer(width), "hood long, doc_id long, side int, sides int, shingles binary")
-    # Each side meets every other one, and itself, in a block of its own.
-    blocks = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1))).select(
-        "hood", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side", "doc_id", "shingles"
+    links = stored(_links(texts, sided, percent, width), "links")
+    groups = connected_components(links)
+
+    # Comparing two sides also compares each with itself, so up to two sides are done.
+    large = sized.join(hood_sizes.filter("sides > 2"), "hood").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    grouped = large.select("doc_id", "hood", "n", F.coalesce("component", "doc_id").alias("component"))
+    largest = grouped.groupBy("hood", "component").agg(F.count("*").alias("size")).groupBy("hood").agg(F.max_by("component", "size").alias("largest"))
+    apart = F.col("component") != F.col("largest")
+    split = stored(grouped.join(largest, "hood").select("doc_id", "hood", "n", apart.alias("apart")), "split_neighbourhoods")
+    sides_of = lambda part: _sides(F.count_if(part), F.sum(F.when(part, F.col("n")).otherwise(0)))
+    open_hoods = split.groupBy("hood").agg(
+        sides_of(F.col("apart")).alias("first_sides"), sides_of(~F.col("apart")).alias("other_sides")
+    ).filter("first_sides > 0")
+    if open_hoods.isEmpty():
+        return groups
+    key = F.xxhash64("doc_id")
+    side = F.when(F.col("apart"), F.pmod(key, "first_sides")).otherwise(F.col("first_sides") + F.pmod(key, "other_sides"))
+    resided = split.join(open_hoods, "hood").select(
+        "doc_id", "hood", side.cast("int").alias("side"), (F.col("first_sides") + F.col("other_sides")).alias("sides"), "first_sides"
+    )
+    return connected_components(links.unionByName(_links(texts, resided, percent, width)))
+
+
+def _sides(texts: Column, shingles: Column) -> Column:
+    """Sides of bounded size that so many texts and shingles make."""
+    return F.ceil(F.greatest(texts / BLOCK_TEXTS, shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _links(texts: DataFrame, sided: DataFrame, percent: int, width: int) -> DataFrame:
+    """Links (``a``, ``b``) that the ``first_sides`` of each neighbourhood have with each other and with all other sides."""
+    held = texts.join(sided, "doc_id").mapInArrow(_set_packer(width), "hood long, doc_id long, side int, sides int, first_sides int, shingles binary")
+    met = F.when(F.col("side") < F.col("first_sides"), F.col("sides")).otherwise(F.col("first_sides"))
+    # Two sides meet in a block of their own.
+    blocks = held.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
+        "hood", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "doc_id", "shingles"
     )
     return blocks.groupBy("hood", "low", "high").applyInArrow(_comparer(percent), "a long, b long")
 
@@ -110,7 +143,7 @@ def _set_packer(width: int):
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 sets = [s.tobytes() for s in shingle_sets(part["text"], width)]
-                columns = {c: part[c] for c in ("hood", "doc_id", "side", "sides")}
+                columns = {c: part[c] for c in ("hood", "doc_id", "side", "sides", "first_sides")}
                 yield pa.RecordBatch.from_pydict(columns | {"shingles": pa.array(sets, pa.binary())})
 
     return pack
@@ -119,12 +152,8 @@ def _set_packer(width: int):
 def _comparer(percent: int):
     def compare(block: pa.Table) -> pa.Table:
         ids = block["doc_id"].to_numpy()
-        side = block["side"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
-        linked = linked_pairs(sets, percent)
-        if side.min() != side.max():
-            linked &= side[:, None] != side[None, :]
-        forest = [(ids[a], ids[b]) for a, b in spanning_forest(linked)]
+        forest = [(ids[a], ids[b]) for a, b in spanning_forest(linked_pairs(sets, percent))]
         return pa.table({"a": pa.array([a for a, _ in forest], pa.int64()), "b": pa.array([b for _, b in forest], pa.int64())})
 
     return compare
