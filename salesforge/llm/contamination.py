@@ -6,17 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from salesforge.llm.shingles import row_slices, shingle_hashes, shingle_sets, text_bytes
 from salesforge.llm.tables import stored
 
-#: Bits of the table that tells which shingles no item has; its size is fixed (2 MB).
-TABLE_BITS = 24
+#: The table that tells which shingles no item has holds two to one of these powers bits:
+#: 16 to 32 for each shingle of the benchmark, and 32 MB at most.
+TABLE_BITS = range(20, 29)
 #: Slots of a signature for each shingle that a text of its size class can have.
 SLOTS_PER_SHINGLE = 8
-#: Items of up to so many shingles are looked up by each of them: one or two slots of
-#: a signature can all be taken by smaller hashes.
+#: Items of up to so many shingles are looked up by the rarest of them: one or two slots
+#: of a signature can all be taken by smaller hashes.
 SHORT_ITEM = 8
 #: Size classes are powers of two, up to texts of two to this power shingles.
 LARGEST_CLASS = 32
@@ -35,8 +36,9 @@ def contaminated_documents(
     are partitioned by size, and each size class has signatures with as many
     slots as suit it: the hash range is cut into slots, and a signature is the
     smallest shingle hash in each.  An item's signature is made for every class.
-    Documents that agree with an item in enough slots are then compared exactly, and so
-    are all that hold any shingle of an item of up to ``SHORT_ITEM`` shingles.
+    Documents that agree with an item in enough slots are then compared exactly.  Items
+    of up to ``SHORT_ITEM`` shingles are compared with all documents that hold one of
+    their rarest, of which a match cannot lack all.
     Each document is read once; what is kept of it are the shingles that may be
     in an item.
 
@@ -56,12 +58,12 @@ def contaminated_documents(
     found = stored(scanned, "item_traces")
 
     sizes = shingles.groupBy("item_id").agg(F.count("*").alias("item_shingles"))
-    short = sizes.filter(F.col("item_shingles") <= SHORT_ITEM).select("item_id")
-    held = found.select("doc_id", F.explode("held").alias("shingle"))
-    in_short = held.join(shingles.join(short, "item_id"), "shingle").select("doc_id", "item_id", "shingle").distinct()
-    pairs = _candidates(found, shingles.join(short, "item_id", "left_anti"), percent)
-    in_long = pairs.join(held.distinct(), "doc_id").join(shingles, ["item_id", "shingle"]).select("doc_id", "item_id", "shingle")
-    shared = in_short.unionByName(in_long).groupBy("doc_id", "item_id").agg(F.count("*").alias("shared_shingles"))
+    short = shingles.join(sizes.filter(F.col("item_shingles") <= SHORT_ITEM), "item_id")
+    held = found.select("doc_id", F.explode("held").alias("shingle")).distinct()
+    by_rarest = held.join(_rarest(short, held, percent), "shingle").select("doc_id", "item_id")
+    pairs = _candidates(found, shingles.join(short, "item_id", "left_anti"), percent).unionByName(by_rarest).distinct()
+    both = pairs.join(shingles, "item_id").join(held, ["doc_id", "shingle"])
+    shared = both.groupBy("doc_id", "item_id").agg(F.count("*").alias("shared_shingles"))
     return (
         shared.join(sizes, "item_id")
         .filter(F.col("shared_shingles") * 100 >= F.col("item_shingles") * percent)
@@ -69,6 +71,14 @@ def contaminated_documents(
     )
 
 
+def _rarest(short: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    """As many of each short item's shingles, those in the fewest documents, as a match cannot lack all of."""
+    uses = held.join(short.select("shingle").distinct(), "shingle").groupBy("shingle").agg(F.count("*").alias("uses"))
+    order = Window.partitionBy("item_id").orderBy(F.coalesce("uses", F.lit(0)), "shingle")
+    enough = F.col("item_shingles") - F.ceil(F.col("item_shingles") * percent / 100) + 1
+    return short.join(uses, "shingle", "left").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= enough).select("item_id", "shingle")
+
+
 def _candidates(found: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """Documents and items whose signatures agree in enough slots."""
     classes = shingles.crossJoin(F.broadcast(found.select("size_class").distinct()))
@@ -96,17 +106,17 @@ def _item_shingles(width: int):
 
 def _shingle_table(shingles: DataFrame) -> np.ndarray:
     """A bit for each value of the low bits of a shingle hash, set if an item has it."""
-    low = F.col("shingle").bitwiseAND((1 << TABLE_BITS) - 1)
-    words = shingles.groupBy(F.shiftright(low, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(shingle & 63))")).alias("bits"))
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    for row in words.collect():
-        table[row["word"]] = row["bits"]
+    size = min(max(shingles.count().bit_length() + 4, TABLE_BITS[0]), TABLE_BITS[-1])
+    low = F.col("shingle").bitwiseAND((1 << size) - 1)
+    words = shingles.groupBy(F.shiftright(low, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(shingle & 63))")).alias("bits")).toArrow()
+    table = np.zeros(1 << (size - 6), np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table
 
 
 def _document_scanner(table: np.ndarray, width: int):
     shared = table.view(np.uint64)
-    low_bits = np.uint64((1 << TABLE_BITS) - 1)
+    low_bits = np.uint64(64 * len(table) - 1)
 
     def may_be_in_item(hashes: np.ndarray) -> np.ndarray:
         return (shared[(hashes & low_bits) >> np.uint64(6)] >> (hashes & np.uint64(63))) & np.uint64(1) != 0
