@@ -12,16 +12,13 @@ GRAM = 3
 WINDOW = 8
 #: Low bits of a selected value that hold its position; the rest is the hash.
 POSITION_BITS = 30
-#: Characters of the longest word; a longer run counts by its characters.
-LONGEST_WORD = 32
 
 # Thai, Lao, Tibetan, Burmese, Khmer, Tai, Japanese and Chinese put no spaces between words.
 _UNSPACED = (
     r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{1950}-\x{19FF}\x{1A20}-\x{1AAF}\x{3040}-\x{30FF}\x{31F0}-\x{31FF}"
     r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{A9E0}-\x{A9FF}\x{AA60}-\x{AADF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
 )
-# Words of European scripts first, by one range: the whole list of ranges takes longer.
-_TOKEN = "|".join(rf"(?<!\S){letter}{{1,{LONGEST_WORD}}}+(?!\S)" for letter in (r"[!-\x{DFF}]", rf"[^\s{_UNSPACED}]")) + r"|\S"
+_TOKEN = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]++|\p{{N}}++|\S"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,9 +29,9 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def winnow(text: Column) -> Column:
     """The selected grams of a text in order, as ``array<bigint>`` of hash and position.
 
-    Tokens are the words between white space, in lower case.  A run that is too long
-    for a word, or in a script without spaces, counts by its characters, so that a
-    passage is found wherever it begins.  Every run of ``GRAM`` tokens is
+    Tokens are runs of letters in lower case, runs of digits, and all other characters
+    one by one, as are the letters of scripts without spaces.  What a token is depends
+    on its own characters only, so a passage is found wherever it begins.  Every run of ``GRAM`` tokens is
     hashed, and each window of ``WINDOW`` grams selects its smallest hash, the
     rightmost of equal ones.  A shorter text is one gram or window.  Null and blank
     texts select nothing.

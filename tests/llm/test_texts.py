@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesforge.llm import fingerprints, language, quality, word_bpe
+from salesforge.llm import fingerprints, language, near_duplicates, quality, word_bpe
 from salesforge.llm.components import connected_components
 from salesforge.llm.contamination import contaminated_documents
 from salesforge.llm.near_duplicates import near_duplicate_groups
@@ -73,8 +73,9 @@ def test_superminhash_estimates_similarity():
     assert len(set(signatures([pool[:1], pool[:1]], 8)[0].tolist())) == 8
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_near_duplicates(spark, percent):
+@pytest.mark.parametrize("percent, block", [(80, 500), (85, 500), (80, 2), (85, 2)])
+def test_near_duplicates(spark, percent, block, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
     rows = made_up_texts()
     sets = {i: shingles(text) for i, text in rows}
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
@@ -106,6 +107,16 @@ def test_contamination(spark):
     assert contaminated_documents(docs_of(spark, []), benchmark).count() == 0
 
 
+def test_common_phrases_and_short_items(spark):
+    """Items of up to eight shingles that share a phrase which all documents hold, with parts missing."""
+    phrase = "all of them hold this phrase"
+    items = [(n, f"{phrase} " + " ".join(f"i{n}w{k}" for k in range(n))) for n in range(1, 9)]
+    docs = [(i, f"{i} x " + " ".join((items[i % 8][1].split())[: 14 - i % 3])) for i in range(200)]
+    want = {(d, i) for d, text in docs for i, item in items if 100 * len(shingles(item) & shingles(text)) >= 80 * len(shingles(item))}
+    got = contaminated_documents(docs_of(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want)
+
+
 def test_short_items_are_found_in_long_texts(spark):
     rnd = random.Random(8)
     items = [(n, " ".join(f"i{n}w{k}" for k in range(n + 4))) for n in (1, 2, 3, 8, 9)]
@@ -174,16 +185,15 @@ def test_small_sites_stay_near_their_parent(spark):
 
 
 def winnowed(text):
-    """Tokens and grams of a text: words, or characters of runs that are too long for one."""
-    runs = (text or "").lower().split()
-    tokens = [t for run in runs for t in ([run] if len(run) <= fingerprints.LONGEST_WORD else run)]
+    """Tokens and grams of a text in plain letters."""
+    tokens = re.findall(r"[a-z]+|[0-9]+|\S", (text or "").lower())
     grams = [tuple(tokens[i : i + fingerprints.GRAM]) for i in range(max(1, len(tokens) - fingerprints.GRAM + 1))] if tokens else []
     return tokens, grams
 
 
 def test_winnowing(spark):
     rnd = random.Random(6)
-    texts = [" ".join(rnd.choices("abc", k=n)) for n in (1, 2, 3, 9, 10, 11, 200)] + ["x" * 300, "", None, "Same text", "same  TEXT"]
+    texts = [" ".join(rnd.choices("abc", k=n)) for n in (1, 2, 3, 9, 10, 11, 200)] + ["x1" * 300, "", None, "Same text", "same  TEXT"]
     rows = docs_of(spark, list(enumerate(texts))).withColumn("s", fingerprints.winnow(F.col("text"))).select(
         "doc_id", "text", fingerprints.positions(F.col("s")).alias("at"), F.transform("s", lambda v: F.shiftright(v, fingerprints.POSITION_BITS)).alias("hash"),
     ).orderBy("doc_id").collect()
