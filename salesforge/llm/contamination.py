@@ -8,12 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from salesforge.llm.hash_table import hash_table, may_hold
 from salesforge.llm.shingles import row_slices, shingle_hashes, shingle_sets, text_bytes
 from salesforge.llm.tables import stored
 
-#: The table that tells which shingles no item has holds two to one of these powers bits:
-#: 16 to 32 for each shingle of the benchmark, and 32 MB at most.
-TABLE_BITS = range(20, 29)
 #: Slots of a signature for each shingle that a text of its size class can have.
 SLOTS_PER_SHINGLE = 8
 #: Items of up to so many shingles are looked up by the rarest of them: one or two slots
@@ -49,7 +47,7 @@ def contaminated_documents(
     wanted = items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).cast("string").alias("text"))
     sets = wanted.filter("item_id is not null").mapInArrow(_item_shingles(width), "item_id long, shingle long").distinct()
     shingles = stored(sets, "item_shingles")
-    table = _shingle_table(shingles)
+    table = hash_table(shingles.select("shingle"))
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     scanned = texts.filter("doc_id is not null").mapInArrow(
@@ -104,37 +102,21 @@ def _item_shingles(width: int):
     return explode
 
 
-def _shingle_table(shingles: DataFrame) -> np.ndarray:
-    """A bit for each value of the low bits of a shingle hash, set if an item has it."""
-    size = min(max(shingles.count().bit_length() + 4, TABLE_BITS[0]), TABLE_BITS[-1])
-    low = F.col("shingle").bitwiseAND((1 << size) - 1)
-    words = shingles.groupBy(F.shiftright(low, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(shingle & 63))")).alias("bits")).toArrow()
-    table = np.zeros(1 << (size - 6), np.int64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return table
-
-
 def _document_scanner(table: np.ndarray, width: int):
-    shared = table.view(np.uint64)
-    low_bits = np.uint64(64 * len(table) - 1)
-
-    def may_be_in_item(hashes: np.ndarray) -> np.ndarray:
-        return (shared[(hashes & low_bits) >> np.uint64(6)] >> (hashes & np.uint64(63))) & np.uint64(1) != 0
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             data, bounds = text_bytes(batch["text"])
             for a, b in row_slices(bounds):
                 hashes, ends = shingle_hashes(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], width)
-                hits = np.concatenate([[0], np.cumsum(may_be_in_item(hashes))])
+                hits = np.concatenate([[0], np.cumsum(may_hold(table, hashes))])
                 rows = []
                 for i in np.flatnonzero(hits[ends[1:]] > hits[ends[:-1]]):
                     distinct = np.unique(hashes[ends[i] : ends[i + 1]])
                     size_class = min(int(len(distinct) - 1).bit_length() + SLOTS_PER_SHINGLE.bit_length() - 1, LARGEST_CLASS)
                     slot = distinct >> np.uint64(64 - size_class)
                     least = np.concatenate([[True], slot[1:] != slot[:-1]])
-                    held = may_be_in_item(distinct)
+                    held = may_hold(table, distinct)
                     rows.append((ids[a + i], size_class, distinct[least & held].view(np.int64), distinct[held].view(np.int64)))
                 if rows:
                     yield pa.RecordBatch.from_arrays(

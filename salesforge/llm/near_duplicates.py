@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from salesforge.llm.components import connected_components
+from salesforge.llm.hash_table import hash_table, may_hold
 from salesforge.llm.shingles import mix, shingle_sets
 from salesforge.llm.superminhash import band_keys, signatures
 from salesforge.llm.tables import stored
@@ -128,7 +129,10 @@ def _sides(texts: Column, shingles: Column) -> Column:
 
 def _links(texts: DataFrame, sided: DataFrame, percent: int, width: int) -> DataFrame:
     """Links (``a``, ``b``) that the ``first_sides`` of each neighbourhood have with each other and with all other sides."""
-    held = texts.join(sided, "doc_id").mapInArrow(_set_packer(width), "hood long, doc_id long, side int, sides int, first_sides int, shingles binary")
+    # Most texts have no neighbours; they go before anything is shuffled.
+    wanted = hash_table(sided.select(F.xxhash64("doc_id")))
+    sets = texts.withColumn("key", F.xxhash64("doc_id")).mapInArrow(_set_packer(wanted, width), "doc_id long, shingles binary")
+    held = sets.join(sided, "doc_id")
     met = F.when(F.col("side") < F.col("first_sides"), F.col("sides")).otherwise(F.col("first_sides"))
     # Two sides meet in a block of their own.
     blocks = held.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
@@ -137,14 +141,14 @@ def _links(texts: DataFrame, sided: DataFrame, percent: int, width: int) -> Data
     return blocks.groupBy("hood", "low", "high").applyInArrow(_comparer(percent), "a long, b long")
 
 
-def _set_packer(width: int):
+def _set_packer(wanted: np.ndarray, width: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(wanted, batch["key"].to_numpy().view(np.uint64))))
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 sets = [s.tobytes() for s in shingle_sets(part["text"], width)]
-                columns = {c: part[c] for c in ("hood", "doc_id", "side", "sides", "first_sides")}
-                yield pa.RecordBatch.from_pydict(columns | {"shingles": pa.array(sets, pa.binary())})
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     return pack
 
