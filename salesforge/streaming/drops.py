@@ -45,16 +45,26 @@ BATCH = "batch_id"
 CHOSEN = "chosen_arrival"
 
 
+def landed_stream(
+    spark: SparkSession, schema: T.StructType | str, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Parquet files that land in ``source_dir``, as a stream.
+
+    ``file_glob`` picks entries of ``source_dir`` by name.  An entry may be a file or a
+    folder of files, as Spark writes a table.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # Braces make any name a pattern: a stream takes a plain path for a folder.
+    return reader.parquet(f"{source_dir}/{{{file_glob}}}" if file_glob else source_dir)
+
+
 def lines_stream(
     spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Landed lines as a stream of Parquet files from ``source_dir``."""
-    reader = spark.readStream.schema(LINES_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return landed_stream(spark, LINES_SCHEMA, source_dir, file_glob, max_files_per_trigger)
 
 
 @dataclass(frozen=True)

@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesforge.operators.events import EVENT_COLUMNS, user_sessions
-from salesforge.streaming.drops import BATCH
+from salesforge.streaming.drops import BATCH, landed_stream
 
 
 def run_events(spark: SparkSession, source_dir: str, root: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> str:
     """Run the stream over the landed event files; returns the output folder."""
     out = f"{root}/events"
-    options = {"pathGlobFilter": file_glob, "maxFilesPerTrigger": max_files_per_trigger}
-    source = spark.readStream.schema(EVENT_COLUMNS).options(**{k: v for k, v in options.items() if v is not None}).parquet(source_dir)
+    source = landed_stream(spark, EVENT_COLUMNS, source_dir, file_glob, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.distinct().write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")

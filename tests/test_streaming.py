@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesforge.functions.expressions import normalize_text, strict_date, utc_midnight
+from salesforge.plans import reports
 from salesforge.schema import CATEGORY, DATE, UNITS
 from salesforge.sources import drops
 from salesforge.streaming import arrivals
@@ -95,3 +96,16 @@ def test_arrival_windows_match_batch(spark, source, scratch_dir):
     )
     want = per_delivery.groupBy("w").agg(F.count(F.lit(1)), F.sum("n").cast("bigint"))
     assert not diff_rows(rows(arrivals.arrival_windows(spark, out)), rows(want))
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, tmp_path_factory):
+    """A made-up table of lines, stored as a folder of files: 3 deliveries with 19 records each."""
+    root = str(tmp_path_factory.mktemp("tables"))
+    lines = [(f"f{i % 3}", i // 3 + 1, f"0{i % 9 + 1}-01-2023,A,1,1,S,1,1", dt.datetime(2023, 1, 7, 10, i % 3)) for i in range(60)]
+    spark.createDataFrame(lines, stream.LINES_SCHEMA).repartition(4).write.parquet(f"{root}/txn_csv_lines.parquet")
+    return root
+
+
+def test_files_of_a_folder_are_ingested(spark, folder_tables):
+    assert reports.ingest_drops_stream(spark, folder_tables).count() == 57
