@@ -109,3 +109,7 @@ def folder_tables(spark, tmp_path_factory):
 
 def test_files_of_a_folder_are_ingested(spark, folder_tables):
     assert reports.ingest_drops_stream(spark, folder_tables).count() == 57
+
+
+def test_files_of_a_folder_are_counted_by_arrival(spark, folder_tables):
+    assert [tuple(r)[1:] for r in reports.stream_arrival_windows(spark, folder_tables).collect()] == [(3, 57)]
