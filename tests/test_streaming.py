@@ -118,3 +118,7 @@ def test_files_of_a_folder_are_counted_by_arrival(spark, folder_tables):
 def test_records_of_a_folder_are_summed_by_day(spark, folder_tables):
     days = reports.stream_daily_category_units(spark, folder_tables).collect()
     assert {r.event_date.day for r in days} == {4, 5, 6, 7, 8, 9} and all(r.records == r.units > 0 for r in days)
+
+
+def test_late_records_of_a_folder_are_set_aside(spark, folder_tables):
+    assert {r.event_date.day for r in reports.stream_late_records(spark, folder_tables).collect()} == {1, 2, 3}
