@@ -122,3 +122,7 @@ def test_records_of_a_folder_are_summed_by_day(spark, folder_tables):
 
 def test_late_records_of_a_folder_are_set_aside(spark, folder_tables):
     assert {r.event_date.day for r in reports.stream_late_records(spark, folder_tables).collect()} == {1, 2, 3}
+
+
+def test_deliveries_of_a_folder_are_merged(spark, folder_tables):
+    assert reports.upsert_bronze_by_file(spark, folder_tables).count() == 57
