@@ -122,13 +122,11 @@ def yoy_category_growth(df: DataFrame) -> DataFrame:
         .groupBy(CATEGORY, F.year(DATE).alias("year"))
         .agg(F.sum(revenue()).alias("revenue"))
     )
-    prev = yearly.select(
-        F.col(CATEGORY).alias("__cat"), (F.col("year") + 1).alias("__year"), F.col("revenue").alias("prev_revenue")
-    )
-    joined = yearly.join(
-        prev, F.col(CATEGORY).eqNullSafe(F.col("__cat")) & (F.col("year") == F.col("__year")), "left"
-    )
-    return joined.select(
+    # The year before stands in the row before, so the sales rows are summed up once.
+    by_year = Window.partitionBy(CATEGORY).orderBy("year")
+    follows = F.lag("year").over(by_year) == F.col("year") - 1
+    compared = yearly.withColumn("prev_revenue", F.when(follows, F.lag("revenue").over(by_year)))
+    return compared.select(
         CATEGORY,
         "year",
         "revenue",

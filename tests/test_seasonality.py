@@ -32,6 +32,13 @@ def test_yearly_growth(sales):
     assert got == {("A", 2022, 10.0, None, None), ("A", 2023, 30.0, 10.0, 200.0), ("B", 2023, 60.0, None, None)}
 
 
+def test_yearly_growth_over_gaps_reads_sales_once(spark):
+    rows = spark.range(4).selectExpr("make_date(cast(2020 + id + id div 2 as int), 5, 1) as Date", "if(id < 9, null, 'A') as Product_Category", "10D as Price", "cast(id + 1 as int) as Units_Sold")
+    growth = seasonality.yoy_category_growth(rows)
+    assert {tuple(r)[1:] for r in growth.collect()} == {(2020, 10.0, None, None), (2021, 20.0, 10.0, 100.0), (2023, 30.0, None, None), (2024, 40.0, 30.0, 33.33)}
+    assert growth._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+
+
 def test_pareto(sales):
     got = {tuple(r) for r in seasonality.revenue_pareto_categories(sales, core_pct=50.0).collect()}
     assert got == {("B", 1, 60.0, 60.0, True), ("A", 2, 40.0, 100.0, False)}
