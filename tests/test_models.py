@@ -23,6 +23,19 @@ def test_forecast_follows_exact_trend(spark):
     assert [f for _, _, f in got] == pytest.approx([58.0, 60.0, 62.0], rel=1e-9)
 
 
+def test_forecast_reads_sales_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    one = spark.createDataFrame([(dt.date(2023, m, 5), "A", 1.0, 0.0, "S", 1.0, m) for m in range(1, 9)], SILVER_SCHEMA)
+    assert models.units_forecast_monthly(one.mapInArrow(seen, SILVER_SCHEMA)).count() == 3
+    assert rows_read.value == 8
+
+
 def test_classifier_beats_majority_on_held_out_rows(spark, data_dir):
     metrics = dict((r.metric, r.value) for r in reports.high_volume_classifier(spark, data_dir).collect())
     assert metrics["test_rows"] > 0 and metrics["train_rows"] > 3 * metrics["test_rows"]
