@@ -77,6 +77,11 @@ def test_units_model_beats_the_mean_and_is_stored(spark, data_dir, scratch_dir):
     assert again == pytest.approx(scored.agg(F.sum("predicted_units")).first()[0])
 
 
+def test_units_model_has_few_features_for_many_categories(spark, scratch_dir):
+    rows = spark.createDataFrame([(dt.date(2023, 1, 5), f"c{i}", 1.0, 0.0, "S", 1.0, i % 7) for i in range(300)], SILVER_SCHEMA)
+    assert models.fit_units_model(rows, trees=2, depth=2).stages[-1].numFeatures < 10
+
+
 def test_units_model_without_training_rows(spark, scratch_dir):
     one_year = spark.createDataFrame([(dt.date(2023, 1, 5), "A", 1.0, 0.0, "S", 1.0, 3)], SILVER_SCHEMA)
     for rows, count in ((one_year, 1), (one_year.limit(0), 0)):
