@@ -43,6 +43,15 @@ def test_classifier_beats_majority_on_held_out_rows(spark, data_dir):
     assert metrics["test_accuracy"] >= metrics["majority_accuracy"]
 
 
+@pytest.mark.parametrize("model", [models.high_volume_classifier])
+def test_models_keep_only_what_they_learn_from_in_memory(spark, small_dir, monkeypatch, model):
+    rows, kept = reports.silver(spark, small_dir), []
+    persist = type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda df, *level: kept.extend(df.columns) or persist(df, *level))
+    assert model(rows).count() > 0
+    assert kept and not {"Date", "Product_Category", "Customer_Segment"} & set(kept)
+
+
 def test_clusters_cover_every_row(spark, data_dir):
     out = reports.transaction_clusters(spark, data_dir).collect()
     assert len(out) == 4
