@@ -43,7 +43,7 @@ def test_classifier_beats_majority_on_held_out_rows(spark, data_dir):
     assert metrics["test_accuracy"] >= metrics["majority_accuracy"]
 
 
-@pytest.mark.parametrize("model", [models.high_volume_classifier])
+@pytest.mark.parametrize("model", [models.transaction_clusters, models.high_volume_classifier])
 def test_models_keep_only_what_they_learn_from_in_memory(spark, small_dir, monkeypatch, model):
     rows, kept = reports.silver(spark, small_dir), []
     persist = type(rows).persist
