@@ -42,7 +42,8 @@ def read_fields(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """
     lines = stored(_marked_lines(spark, path), "csv-lines")
     ranges = _ranges(lines)
-    placed = lines.join(ranges.select("file", "block", "quoted", "open_record", "header", "crlf", "regular"), ["file", "block"])
+    # One row per byte range, so the lines stay where they are.
+    placed = lines.join(F.broadcast(ranges.select("file", "block", "quoted", "open_record", "header", "crlf", "regular")), ["file", "block"])
     began = F.when(F.col("quoted") == 0, F.col("began_outside")).otherwise(F.col("began_inside"))
     records = placed.filter("regular").withColumn("record", F.coalesce(began, "open_record")).filter("record <> header")
     alone = (F.col("record") == F.col("line")) & (F.col("odd") == 0)

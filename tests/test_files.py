@@ -75,3 +75,14 @@ def test_split_files_give_the_same_rows(spark, scratch_dir, bytes_per_task):
         spark.conf.set("spark.sql.files.openCostInBytes", before[1])
     assert rows == Counter(tuple(v or None for v in r) for r in one_task_rows(spark, scratch_dir, ["k", "u", "v"]).collect())
     assert tasks > 20 or bytes_per_task > 5000
+
+
+def test_lines_are_not_shuffled_to_their_byte_range(spark, scratch_dir):
+    made_up_csv(f"{scratch_dir}/a.csv", 100, "\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the lines were many
+    try:
+        plan = read_fields(spark, scratch_dir, ["k", "u", "v"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
