@@ -8,6 +8,8 @@ are made by different tasks.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from salesforge.session import stored
 
 #: Products of an order that one task pairs with as many others.
 BLOCK_PRODUCTS = 500
+#: Pairs that one task counts, so that its memory doesn't grow with the number of orders.
+TASK_PAIRS = 4_000_000
 
 
 def order_products(lines: DataFrame) -> DataFrame:
@@ -26,23 +30,34 @@ def order_products(lines: DataFrame) -> DataFrame:
     return stored(keys.filter("order_id is not null and part is not null").distinct(), "order-products")
 
 
-def linked_products(items: DataFrame, least_orders: int = 2) -> DataFrame:
-    """Pairs of products (``part_a`` < ``part_b``) that at least ``least_orders`` orders hold, with their number."""
-    # A product in fewer orders is in no such pair.
-    frequent = items.groupBy("part").count().filter(F.col("count") >= least_orders).select("part")
-    kept = items.join(frequent, "part", "left_semi")
-    large = kept.groupBy("order_id").agg(F.ceil(F.count("*") / BLOCK_PRODUCTS).cast("int").alias("sides")).filter("sides > 1")
-    sided = kept.join(large, "order_id", "left").withColumn("sides", F.coalesce("sides", F.lit(1)))
+def order_pairs(items: DataFrame) -> DataFrame:
+    """Each pair of products (``part_a`` < ``part_b``) of each order, about ``TASK_PAIRS`` to a task.
+
+    ``items`` is read several times, so it should be a stored table.
+    """
+    sizes = items.groupBy("order_id").agg(F.count("*").alias("products"))
+    number = sizes.agg(F.sum(F.col("products") * (F.col("products") - 1.0) / 2)).first()[0] or 0
+    tasks = max(items.sparkSession.sparkContext.defaultParallelism, ceil(number / TASK_PAIRS))
+    large = sizes.select("order_id", F.ceil(F.col("products") / BLOCK_PRODUCTS).cast("int").alias("sides")).filter("sides > 1")
+    sided = items.join(large, "order_id", "left").withColumn("sides", F.coalesce("sides", F.lit(1)))
     sided = sided.withColumn("side", F.pmod(F.xxhash64("part"), "sides").cast("int"))
     # Each side of an order meets every other one, and itself, in a block of its own.
     low, high = F.least("side", "other"), F.greatest("side", "other")
     copies = sided.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1))).select("order_id", "part", "side", low.alias("low"), high.alias("high"))
-    blocks = copies.groupBy("order_id", "low", "high").agg(
+    # Without this, all blocks of an order would stay in the task that has the order.
+    blocks = copies.repartition(tasks, "order_id", "low", "high").groupBy("order_id", "low", "high").agg(
         F.collect_list(F.when(F.col("side") == F.col("low"), F.col("part"))).alias("ones"),
         F.collect_list(F.when(F.col("side") == F.col("high"), F.col("part"))).alias("others"),
     )
     pairs = blocks.select("low", "high", F.explode("ones").alias("a"), "others").select("low", "high", "a", F.explode("others").alias("b"))
-    pairs = pairs.filter("low < high or a < b").select(F.least("a", "b").alias("part_a"), F.greatest("a", "b").alias("part_b"))
+    return pairs.filter("low < high or a < b").select(F.least("a", "b").alias("part_a"), F.greatest("a", "b").alias("part_b"))
+
+
+def linked_products(items: DataFrame, least_orders: int = 2) -> DataFrame:
+    """Pairs of products (``part_a`` < ``part_b``) that at least ``least_orders`` orders hold, with their number."""
+    # A product in fewer orders is in no such pair.
+    frequent = items.groupBy("part").count().filter(F.col("count") >= least_orders).select("part")
+    pairs = order_pairs(stored(items.join(frequent, "part", "left_semi"), "frequent-products"))
     return pairs.groupBy("part_a", "part_b").agg(F.count("*").alias("orders_together")).filter(F.col("orders_together") >= least_orders)
 
 

@@ -3,6 +3,9 @@
 from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from salesforge.operators import baskets
 from salesforge.operators.baskets import products_bought_together, recommend_products
 
 LINES = "l_orderkey long, l_partkey long"
@@ -29,6 +32,14 @@ def test_large_orders_and_frequent_products(spark):
     assert pairs_of(products_bought_together(lines, parts).toLocalIterator()) == {pair: n for pair, n in want.items() if n > 1}
 
 
+def test_tasks_share_the_pairs_of_an_order(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "TASK_PAIRS", 50_000)
+    order = spark.createDataFrame([(1, part) for part in range(2000)], "order_id long, part long")
+    tasks = baskets.order_pairs(order).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 2000 * 1999 // 2
+    assert max(r["count"] for r in tasks) < 2000 * 1999 // 4
+
+
 def test_recommendations_by_hand(spark):
     # Products 1 and 2 are in three orders together, 1 and 3 in two, 1 and 4 in one.
     lines = [(o, p) for o, products in {1: (1, 2), 2: (1, 2), 3: (1, 2, 3), 4: (1, 3), 5: (1, 4), 6: (1,), 7: (3,)}.items() for p in products]
