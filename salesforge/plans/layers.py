@@ -129,8 +129,8 @@ def _child_session(spark: SparkSession) -> SparkSession:
 def build_silver(spark: SparkSession, bronze_path: str, silver_path: str, rules=RANGE_RULES) -> JobResult:
     """Bronze -> Silver with the seven cleaning steps.
 
-    Two passes over Bronze: one aggregate for row counts and missing values,
-    and the write itself, during which an observation counts the deduplicated
+    Two passes over Bronze: one aggregate for row counts, missing values and
+    column means, and the write itself, during which an observation counts the deduplicated
     rows and the range violations before clamping.
     Reports: ``null_counts``, ``range_violations``, ``cleaning_audit``.
     """
@@ -148,12 +148,13 @@ def build_silver(spark: SparkSession, bronze_path: str, silver_path: str, rules=
                 F.count_if(~cleaning.all_null(cols) & cleaning.missing(bronze, c)).alias(f"n{i}")
                 for i, c in enumerate(cols)
             ],
+            *cleaning.mean_columns(bronze),  # rows NULL in every column don't change them
         )
         .collect()[0]
     )
     rules = [r for r in rules if r[0] in cols]
     obs = Observation("silver")
-    deduped = cleaning.drop_duplicate_rows(cleaning.prepare_for_dedup(bronze)).observe(
+    deduped = cleaning.drop_duplicate_rows(cleaning.prepare_for_dedup(bronze, counts.asDict())).observe(
         obs,
         F.count(F.lit(1)).alias("rows_out"),
         *[F.count_if(cleaning.out_of_range(c, lo, hi)).alias(f"v{i}") for i, (c, lo, hi) in enumerate(rules)],

@@ -3,6 +3,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from salesforge.functions.expressions import strict_date
 from salesforge.operators import cleaning, kpis, quality, seasonality
 from salesforge.plans import layers
 from salesforge.schema import RAW_SCHEMA
@@ -114,6 +115,21 @@ def test_dates_strict(spark):
     assert got == [None] * 8 + [D(2023, 4, 12), D(2024, 2, 29), None]
 
 
+def test_dates_name_real_days(spark):
+    texts = [f"{d:02}-{m:02}-{y}" for y in (1900, 2000, 2023, 2024) for m in range(14) for d in range(33)]
+    days = {f"{d:%d-%m-%Y}" for y in (1900, 2000, 2023, 2024) for d in (dt.date(y, 1, 1) + dt.timedelta(n) for n in range(366)) if d.year == y}
+    found = spark.createDataFrame([(t,) for t in texts], "Date string").select("Date", strict_date("Date").alias("day")).collect()
+    assert {r.Date for r in found if r.day} == days and all(f"{r.day:%d-%m-%Y}" == r.Date for r in found if r.day)
+
+
+def test_known_means_save_a_scan(spark):
+    df = spark.createDataFrame([(1.0, 3), (None, None), (2.0, 4)], "Price double, Units_Sold int")
+    filled = cleaning.impute_mean(df, means=df.agg(*cleaning.mean_columns(df)).first().asDict())
+    assert sorted(tuple(r) for r in filled.collect()) == sorted(tuple(r) for r in cleaning.impute_mean(df).collect()) == [(1.0, 3), (1.5, 3), (2.0, 4)]
+    none = cleaning.impute_mean(df, means={"Price": None, "Units_Sold": None})
+    assert (0.0, 0) in [tuple(r) for r in none.collect()]
+
+
 def test_date_column_already_dates(spark):
     df = spark.createDataFrame([(D(2023, 1, 1),), (None,)], "Date date")
     assert rows(cleaning.parse_dates(df)) == [(D(2023, 1, 1),), (None,)]
